@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesengine.operators import customers, forecast, metrics, products, timeseries
-from salesengine.operators import filters as flt
 from salesengine.functions.calendar import calendar_columns
+from salesengine.operators import anomalies, customers, forecast, metrics, products, segments, timeseries
+from salesengine.operators import filters as flt
+from salesengine.plans import reports
+from salesengine.session import dataset_dir
 from salesengine.sources import ledger
 
 
@@ -182,3 +184,37 @@ def product_weekly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_report(sales(spark, data_dir))
+
+
+# Segments, anomalies and reports ----------------------------------------------
+
+
+def cluster_customers(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    s = sales(spark, data_dir)
+    return segments.cluster_customers(customers.scale_rfm(customers.rfm(s)), k)
+
+
+def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.segment_report(sales(spark, data_dir)).to_long()
+
+
+def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    days = timeseries.daily_features(sales(spark, data_dir))
+    return anomalies.isolation_forest_scores(days).select("date", "anomaly_score")
+
+
+def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.anomaly_report(sales(spark, data_dir))
+
+
+def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = dataset_dir(spark, data_dir, "product_summary")
+    return reports.product_performance(sales(spark, data_dir), 10, summary_path=path)
+
+
+def insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.insights(sales(spark, data_dir))
+
+
+def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.dashboard(sales(spark, data_dir))
