@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from salesengine.functions.calendar import calendar_columns
 from salesengine.operators import anomalies, customers, forecast, metrics, products, segments, timeseries
 from salesengine.operators import filters as flt
+from salesengine.operators import validation
 from salesengine.plans import reports
-from salesengine.session import dataset_dir
-from salesengine.sources import ledger
+from salesengine.plans import requests as request_plans
+from salesengine.session import dataset_dir, fresh_dir
+from salesengine.sources import csv_export, ledger, posts, sinks
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -218,3 +220,68 @@ def insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dashboard(sales(spark, data_dir))
+
+
+# Ingestion and requests -----------------------------------------------------
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "report_requests"))
+
+
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.read_ledger(spark, table_path(data_dir, "transactions"))
+
+
+def read_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_export.read_csv_export(spark.read.parquet(table_path(data_dir, "export_lines")))
+
+
+def csv_export_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = spark.read.parquet(table_path(data_dir, "export_lines"))
+    return csv_export.import_csv_exports(
+        lines, dataset_dir(spark, data_dir, "export_sales"), dataset_dir(spark, data_dir, "export_quarantine")
+    )
+
+
+def posted_transaction_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts_df = spark.read.parquet(table_path(data_dir, "transaction_posts"))
+    return posts.ingest_posts(
+        posts_df, dataset_dir(spark, data_dir, "posted_sales"), dataset_dir(spark, data_dir, "posted_quarantine")
+    )
+
+
+def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return posts.ingest_quality_report(posts.parse_posts(spark.read.parquet(table_path(data_dir, "transaction_posts"))))
+
+
+def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    lg = _ledger(spark, data_dir)
+    validation.quarantine_invalid(lg, dataset_dir(spark, data_dir, "ledger_quarantine"))
+    return validation.validate_transactions(lg)
+
+
+def append_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = ledger.current_transactions(_ledger(spark, data_dir))
+    kept = ledger.with_transaction_ids(validation.valid_current(current))
+    sinks.append_new(kept, dataset_dir(spark, data_dir, "sales_table"), ["year", "month", "transaction_id"], ["year", "month"])
+    return kept
+
+
+def export_metrics_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = fresh_dir(spark, "key_metrics_json")
+    result = metrics.key_metrics(sales(spark, data_dir))
+    sinks.export_json(result, path)
+    return spark.read.schema(result.schema).json(path)
+
+
+def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.request_validation(_requests(spark, data_dir), sales(spark, data_dir))
+
+
+def request_forecast_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.request_forecast_batch(_requests(spark, data_dir), sales(spark, data_dir))
+
+
+def request_metrics_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return request_plans.request_metrics_batch(_requests(spark, data_dir), sales(spark, data_dir))

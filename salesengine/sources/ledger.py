@@ -63,6 +63,16 @@ def sales_columns() -> tuple[str, ...]:
     return ("txn_id",) + SALE_COLUMNS
 
 
+def with_transaction_ids(current: DataFrame) -> DataFrame:
+    """Stable ``TXN-<txn_id>`` ids and the year / month partition columns."""
+    return current.select(
+        F.concat(F.lit("TXN-"), F.col("txn_id").cast("string")).alias("transaction_id"),
+        F.year("date").cast("int").alias("year"),
+        F.month("date").cast("int").alias("month"),
+        *SALE_COLUMNS,
+    )
+
+
 # DuckDB statement of the current, conformed sales table over a ``transactions``
 # view; the queries' SQL statements build on it.
 CURRENT_SALES_SQL = """current_sales AS (
