@@ -15,10 +15,11 @@ from salesengine.functions.calendar import calendar_columns
 from salesengine.operators import anomalies, customers, forecast, metrics, products, segments, timeseries
 from salesengine.operators import filters as flt
 from salesengine.operators import validation
-from salesengine.plans import reports
+from salesengine.plans import refresh, reports
 from salesengine.plans import requests as request_plans
 from salesengine.session import dataset_dir, fresh_dir
 from salesengine.sources import csv_export, ledger, posts, sinks
+from salesengine.streaming import incremental
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -285,3 +286,27 @@ def request_forecast_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_metrics_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_plans.request_metrics_batch(_requests(spark, data_dir), sales(spark, data_dir))
+
+
+# Incremental runs -----------------------------------------------------------
+
+
+def current_transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental.upsert_current(_ledger(spark, data_dir), dataset_dir(spark, data_dir, "current_ledger"))
+
+
+def incremental_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = dataset_dir(spark, data_dir, "customer_history")
+    return incremental.incremental_customer_history(_ledger(spark, data_dir), root)
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.daily_refresh(_ledger(spark, data_dir), dataset_dir(spark, data_dir, "nightly"))
+
+
+def segment_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.segment_requests_batch(_requests(spark, data_dir), sales(spark, data_dir))
+
+
+def anomaly_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.anomaly_requests_batch(_requests(spark, data_dir), sales(spark, data_dir))

@@ -131,10 +131,13 @@ def customer_lifetime_value(sales: DataFrame, time_period_days: int = 365) -> Da
 def scale_rfm(rfm_df: DataFrame) -> DataFrame:
     """z-scores of recency, frequency and monetary across all customers, by the
     population deviation; a constant measure gives 0 and a NULL value NULL."""
+    measures = ("recency", "frequency", "monetary")
+    stats = rfm_df.agg(
+        F.struct(*[x for m in measures for x in (F.avg(m).alias(f"{m}_mu"), F.stddev_pop(m).alias(f"{m}_sd"))])
+    ).scalar()
     cols = []
-    for m in ("recency", "frequency", "monetary"):
-        stats = rfm_df.agg(F.avg(m).alias("mu"), F.stddev_pop(m).alias("sd"))
-        mu, sd = stats.select("mu").scalar(), stats.select("sd").scalar()
+    for m in measures:
+        mu, sd = stats[f"{m}_mu"], stats[f"{m}_sd"]
         v = F.col(m).cast("double")
         z = F.when(v.isNull(), F.lit(None)).when(sd == 0, F.lit(0.0)).otherwise((v - mu) / sd)
         cols.append(z.cast("double").alias(f"{m}_z"))

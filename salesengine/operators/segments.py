@@ -1,6 +1,6 @@
 """Customer segmentation: k-means on RFM z-scores, then names from centroids.
 
-The points are checkpointed once; every Lloyd pass is one aggregate over them
+The points are cached once; every Lloyd pass is one aggregate over them
 with the k current centroids inlined as literals, so no join, broadcast or
 growing lineage is involved and only k rows ever reach the driver.
 """
@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesengine.session import cut_lineage
 
 Z_COLUMNS = ("recency_z", "frequency_z", "monetary_z")
 CENTROID_COLUMNS = ("centroid_recency", "centroid_frequency", "centroid_monetary")
@@ -35,23 +34,49 @@ def _nearest(centers: list[tuple[float, float, float]]) -> Column:
     return (F.least(*dists) if len(dists) > 1 else dists[0])["i"]
 
 
-def _initial_centers(points: DataFrame, k: int, seed: int) -> list[tuple[float, float, float]]:
-    vec = VectorAssembler(inputCols=list(Z_COLUMNS), outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=20, initMode="k-means||", featuresCol="features").fit(vec)
-    return [tuple(float(x) for x in c) for c in model.clusterCenters()]
+def _initial_centers(points: DataFrame, k: int, seed: int, sample_rows: int = 20_000) -> list[tuple[float, float, float]]:
+    """k-means++ seeds refined by Lloyd passes on a bounded random sample.
+
+    At most about ``sample_rows`` points reach the driver whatever the customer
+    count; the exact passes over all points then start close to an optimum.
+    """
+    n = points.count()
+    frac = min(1.0, sample_rows / max(n, 1))
+    rows = points.sample(fraction=frac, seed=seed).select(*Z_COLUMNS).collect()
+    if not rows:
+        rows = points.select(*Z_COLUMNS).limit(sample_rows).collect()
+    x = np.array([[float(v) for v in r] for r in rows])
+    rng = np.random.default_rng(seed)
+    centers = [x[rng.integers(len(x))]]
+    for _ in range(1, k):
+        d2 = np.min(((x[:, None, :] - np.array(centers)[None, :, :]) ** 2).sum(axis=2), axis=1)
+        total = d2.sum()
+        centers.append(x[rng.choice(len(x), p=d2 / total)] if total > 0 else x[rng.integers(len(x))])
+    c = np.array(centers)
+    for _ in range(100):
+        label = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        new = np.array([x[label == j].mean(axis=0) if (label == j).any() else c[j] for j in range(k)])
+        if np.allclose(new, c, rtol=0, atol=1e-12):
+            break
+        c = new
+    return [tuple(float(v) for v in row) for row in c]
 
 
 def cluster_customers(scaled: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 100) -> DataFrame:
     """Assign each customer with three non-null z-scores to one of ``k`` clusters.
 
-    MLlib's k-means|| seeds the centres; Lloyd passes then run until no point
-    changes cluster, so every centroid is the mean of its members and no member
-    is nearer to another centroid. Cluster ids are 0..k-1 in seeding order.
+    k-means++ on a bounded sample seeds the centres; Lloyd passes over all
+    points then run until no point changes cluster, so every centroid is the
+    mean of its members and no member is nearer to another centroid. Cluster
+    ids are 0..k-1 in seeding order.
     """
     k = check_segments(k)
-    points = cut_lineage(
+    # Every pass re-reads the same points with new literal centroids, so the
+    # lineage never grows; a lost cached block is recomputed from its plan.
+    points = (
         scaled.where(F.col(Z_COLUMNS[0]).isNotNull() & F.col(Z_COLUMNS[1]).isNotNull() & F.col(Z_COLUMNS[2]).isNotNull())
         .select("customer_id", *Z_COLUMNS)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     if points.isEmpty():
         return points.select(

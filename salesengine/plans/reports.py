@@ -135,3 +135,69 @@ def dashboard(sales: DataFrame, seed: int = 42) -> DataFrame:
         out = out.unionByName(p, allowMissingColumns=True)
     cols = ["metrics", "top_products", "customer_segments", "recent_anomalies", "insights"]
     return out.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
+
+
+def segment_requests_batch(requests: DataFrame, sales: DataFrame, seed: int = 42) -> DataFrame:
+    """Segment counts and means for every valid segments request.
+
+    One model is fitted per distinct ``n_segments`` among the valid requests
+    (at most nine), and requests join their model's summary on that number.
+    """
+    k_col = F.coalesce(F.col("n_segments"), F.lit(4)).cast("int")
+    wanted = requests.where((F.col("route") == "segments") & k_col.between(2, 10)).select(
+        "request_id", k_col.alias("n_segments")
+    )
+    ks = sorted(r[0] for r in wanted.select("n_segments").distinct().collect())
+    summaries = None
+    if ks:
+        sales = sales.persist()
+    for k in ks:
+        segs = customer_segments(sales, k, seed)
+        summary = segs.groupBy("segment_name").agg(
+            F.count(F.lit(1)).alias("customers"),
+            *[F.bround(F.avg(m), 2).alias(f"mean_{m}") for m in ("recency", "frequency", "monetary")],
+        ).withColumn("n_segments", F.lit(k))
+        summaries = summary if summaries is None else summaries.unionByName(summary)
+    if summaries is None:
+        schema = ("request_id bigint, n_segments int, segment_name string, customers bigint, mean_recency double,"
+                  " mean_frequency double, mean_monetary double")
+        return requests.sparkSession.createDataFrame([], schema)
+    return wanted.join(F.broadcast(summaries), "n_segments").select(
+        "request_id", "n_segments", "segment_name", "customers", "mean_recency", "mean_frequency", "mean_monetary"
+    )
+
+
+def anomaly_requests_batch(requests: DataFrame, sales: DataFrame, as_of=None, seed: int = 42) -> DataFrame:
+    """Flagged days for every valid anomalies request.
+
+    One forest is fitted per distinct lookback window; each sensitivity of that
+    window only moves the threshold. Requests join their (window, sensitivity)
+    result on those two numbers.
+    """
+    look = F.coalesce(F.col("lookback_days"), F.lit(90)).cast("int")
+    sens = F.coalesce(F.col("sensitivity"), F.lit(0.05)).cast("double")
+    wanted = requests.where((F.col("route") == "anomalies") & sens.between(0.01, 0.2) & (look > 0)).select(
+        "request_id", look.alias("lookback_days"), sens.alias("sensitivity")
+    )
+    combos = {}
+    for r in wanted.select("lookback_days", "sensitivity").distinct().collect():
+        combos.setdefault(r[0], []).append(r[1])
+    results = None
+    if combos:
+        sales = sales.persist()
+    for days, sensitivities in sorted(combos.items()):
+        recent = filter_lookback(sales, days, as_of)
+        scored = anomalies.isolation_forest_scores(timeseries.daily_features(recent), seed=seed).persist()
+        for sv in sorted(sensitivities):
+            flagged = anomalies.flag_anomalies(scored, sv).select(
+                F.lit(days).alias("lookback_days"), F.lit(sv).alias("sensitivity"), "date",
+                F.col("total_amount_sum").alias("total_revenue"),
+                F.col("total_amount_count").alias("transaction_count"), "anomaly_score")
+            results = flagged if results is None else results.unionByName(flagged)
+    if results is None:
+        schema = ("request_id bigint, lookback_days int, sensitivity double, date string, total_revenue double,"
+                  " transaction_count bigint, anomaly_score double")
+        return requests.sparkSession.createDataFrame([], schema)
+    return wanted.join(results, ["lookback_days", "sensitivity"]).select(
+        "request_id", "lookback_days", "sensitivity", F.date_format("date", "yyyy-MM-dd").alias("date"),
+        "total_revenue", "transaction_count", "anomaly_score")
