@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,8 +46,11 @@ def exact_percentiles(
     ``None``. A group without values maps to a list of ``None``.
     """
     gcol = F.col(group) if group else F.lit(None).cast("string")
-    base = df.select(gcol.alias("g"), F.col(value).cast("double").alias("x")).where(
-        F.col("x").isNotNull() & ~F.isnan("x")
+    # Every pass below re-reads these two columns, not the plan that made them.
+    base = (
+        df.select(gcol.alias("g"), F.col(value).cast("double").alias("x"))
+        .where(F.col("x").isNotNull() & ~F.isnan("x"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     stats = base.groupBy("g").agg(
         F.count("x").alias("n"),
@@ -75,6 +79,7 @@ def exact_percentiles(
             big = _refine(base, big, accuracy)
         items = big
 
+    base.unpersist()
     result = {}
     for g, pos_list in positions.items():
         result[g] = [_interpolate(found[(g, lo)], found[(g, hi)], pos - lo) for pos, lo, hi in pos_list]

@@ -15,6 +15,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,6 +104,7 @@ def isolation_forest_scores(
     seed: int = 42,
 ) -> DataFrame:
     """Add ``anomaly_score`` = -2^(-E[h] / c(sample)); lower is stranger."""
+    days = days.persist(StorageLevel.MEMORY_AND_DISK)
     n = days.count()
     if n == 0:
         return days.withColumn("anomaly_score", F.lit(None).cast("double"))

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from salesengine.functions.columns import nan_to_null
 from salesengine.schema import LEDGER_COLUMNS, SALE_COLUMNS
@@ -23,17 +24,21 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def current_transactions(ledger: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """One row per ``txn_id``: the values of its highest revision.
+    """One row per ``txn_id``: its row with the highest revision.
 
-    Copies of a (txn_id, revision) are identical, so taking each column's value at
-    the maximum revision picks one consistent row. One ``max_by`` per column keeps
-    the step prunable: Catalyst drops the columns a later projection never reads,
-    and numeric columns stay in a hash aggregate with map-side combine.
+    Copies of a (txn_id, revision) are identical, so any one of them will do.
+    The ledger is exchanged once on ``txn_id`` and each partition sorted by
+    (txn_id, revision); there is no map-side pre-aggregation because a
+    transaction rarely has more than one row. Columns a later projection never
+    reads are pruned before the exchange.
     """
-    wanted = [c for c in (columns or LEDGER_COLUMNS) if c not in ("txn_id", "revision")]
-    return ledger.groupBy("txn_id").agg(
-        F.max("revision").alias("revision"),
-        *[F.max_by(c, "revision").alias(c) for c in wanted],
+    wanted = ["txn_id", "revision"] + [c for c in (columns or LEDGER_COLUMNS) if c not in ("txn_id", "revision")]
+    latest_first = Window.partitionBy("txn_id").orderBy(F.col("revision").desc())
+    return (
+        ledger.select(*wanted)
+        .withColumn("_pick", F.row_number().over(latest_first))
+        .where(F.col("_pick") == 1)
+        .drop("_pick")
     )
 
 
