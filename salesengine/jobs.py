@@ -42,7 +42,7 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("txn_id", "date", *[c.alias(n) for n, c in calendar_columns("date").items()])
 
 
-def filter_date_range(spark: SparkSession, data_dir: str, start_date="2024-01-01", end_date="2024-06-30") -> DataFrame:
+def filter_date_range(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
     return flt.filter_date_range(sales(spark, data_dir), start_date, end_date)
 
 

@@ -43,11 +43,16 @@ class SegmentReport:
         return page.unionByName(dist, allowMissingColumns=True).unionByName(stats, allowMissingColumns=True)
 
 
-def customer_segments(sales: DataFrame, n_segments: int = 4, seed: int = 42) -> DataFrame:
-    """customer_id, recency, frequency, monetary, cluster and segment_name."""
+def customer_segments(
+    sales: DataFrame, n_segments: int = 4, seed: int = 42, rfm_table: DataFrame | None = None,
+    scaled: DataFrame | None = None,
+) -> DataFrame:
+    """customer_id, recency, frequency, monetary, cluster and segment_name.
+
+    Pass ``rfm_table`` and ``scaled`` to reuse them across several k."""
     k = segments.check_segments(n_segments)
-    r = customers.rfm(sales)
-    scaled = customers.scale_rfm(r)
+    r = customers.rfm(sales) if rfm_table is None else rfm_table
+    scaled = customers.scale_rfm(r) if scaled is None else scaled
     clustered = segments.cluster_customers(scaled, k, seed)
     named = segments.name_segments(clustered.join(scaled, "customer_id"))
     return r.join(named.select("customer_id", "cluster", "segment_name"), "customer_id")
@@ -150,9 +155,10 @@ def segment_requests_batch(requests: DataFrame, sales: DataFrame, seed: int = 42
     ks = sorted(r[0] for r in wanted.select("n_segments").distinct().collect())
     summaries = None
     if ks:
-        sales = sales.persist()
+        r = customers.rfm(sales).persist()
+        scaled = customers.scale_rfm(r).persist()
     for k in ks:
-        segs = customer_segments(sales, k, seed)
+        segs = customer_segments(sales, k, seed, r, scaled)
         summary = segs.groupBy("segment_name").agg(
             F.count(F.lit(1)).alias("customers"),
             *[F.bround(F.avg(m), 2).alias(f"mean_{m}") for m in ("recency", "frequency", "monetary")],

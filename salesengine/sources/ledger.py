@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from salesengine.functions.columns import nan_to_null
-from salesengine.schema import LEDGER_COLUMNS, SALE_COLUMNS
+from salesengine.schema import LEDGER_COLUMNS, SALE_COLUMNS, SALES_SCHEMA
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -59,15 +59,28 @@ def prepare_sales(current: DataFrame) -> DataFrame:
     )
 
 
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a sales CSV with a header into the seven typed sale columns.
+
+    Columns are picked by name, so their order in the file does not matter;
+    a value that does not parse as its type becomes NULL.
+    """
+    raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    types = {f.name: f.dataType.simpleString() for f in SALES_SCHEMA.fields}
+    present = set(raw.columns)
+    return raw.select(
+        *[
+            (F.col(c).try_cast(t) if c in present else F.lit(None).cast(t)).alias(c)
+            for c, t in types.items()
+        ]
+    )
+
+
 def load_sales(spark: SparkSession, ledger_path: str) -> DataFrame:
     """Current, conformed sales from a ledger folder."""
     return prepare_sales(current_transactions(read_ledger(spark, ledger_path)))
 
 
-def sales_columns() -> tuple[str, ...]:
-    return ("txn_id",) + SALE_COLUMNS
-
-
 def with_transaction_ids(current: DataFrame) -> DataFrame:
     """Stable ``TXN-<txn_id>`` ids and the year / month partition columns."""
     return current.select(

@@ -35,9 +35,3 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequ
 def export_json(df: DataFrame, path: str) -> None:
     """Write ``df`` as JSON lines; NULL fields are written as JSON null."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-
-
-def with_ordinal_key(df: DataFrame, key_columns: Sequence[str], name: str = "row_key") -> DataFrame:
-    """A stable key for rows without one: a hash of their values (identical rows
-    share it, which is what de-duplication wants)."""
-    return df.withColumn(name, F.xxhash64(*key_columns))

@@ -206,3 +206,18 @@ def test_imports_are_idempotent(spark, tmp_path):
     posts.ingest_posts(raw.unionByName(raw), pl, pq)
     assert spark.read.parquet(pl).count() == res.where("status = 'accepted'").count()
     assert spark.read.parquet(pq).count() == res.where("status = 'rejected'").count()
+
+
+def test_read_sales_csv_picks_columns_by_name(spark, tmp_path):
+    path = tmp_path / "sales.csv"
+    # Made-up sales file for the test.
+    path.write_text(
+        "category,total_amount,date,product_id,customer_id,quantity,unit_price\n"
+        '"Toys, Games",7.00,2024-01-05,P1,C1,2,3.50\n'
+        "Food,x,2024-13-01,P2,C2,two,1\n"
+    )
+    from salesengine.sources.ledger import read_sales_csv
+
+    rows = read_sales_csv(spark, str(path)).orderBy("product_id").collect()
+    assert rows[0].category == "Toys, Games" and rows[0].quantity == 2 and rows[0].date == dt.date(2024, 1, 5)
+    assert rows[1].total_amount is None and rows[1].quantity is None and rows[1].date is None
