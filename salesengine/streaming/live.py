@@ -62,6 +62,24 @@ _NEEDS = {
     "live_metrics": ("totals", "customers", "products"),
 }
 
+# Keys and measures of each delta table, for reads and compaction.
+_SHAPES = {
+    "daily": (["date"], ["revenue", "rows"]),
+    "product_sums": (["product_id"], ["units", "revenue", "dated_rows", "rows"]),
+    "product_customers": (["product_id", "customer_id"], ["n"]),
+    "totals": (["k"], ["revenue", "rows"]),
+    "customers": (["customer_id"], ["n"]),
+    "products": (["product_id"], ["n"]),
+}
+
+
+def compact_outputs(spark: SparkSession, root: str, upto: int, outputs: Iterable[str] = LEDGER_OUTPUTS) -> None:
+    """Fold the deltas of batches up to ``upto`` into new base versions."""
+    for out in outputs:
+        for name in _NEEDS[out]:
+            keys, measures = _SHAPES[name]
+            state.compact(spark, root, name, keys, measures, upto)
+
 
 def apply_ledger_batch(batch: DataFrame, root: str, batch_id: int, outputs: Iterable[str] = LEDGER_OUTPUTS) -> None:
     """Merge one batch of ledger rows and record the deltas ``outputs`` need."""
@@ -133,17 +151,21 @@ def start_ledger_stream(
     outputs: Iterable[str] = LEDGER_OUTPUTS,
     publish: str | None = None,
     trigger: dict | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Maintain ``outputs`` from a stream of ledger rows.
 
     With ``publish`` set, every micro-batch also appends the refreshed all-time
     key metrics, stamped with the batch id, to that folder: with the default
-    trigger, a row every five seconds.
+    trigger, a row every five seconds. Every ``compact_every`` batches the
+    deltas are folded into a new base version, so reads stay bounded.
     """
     outputs = tuple(outputs)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_ledger_batch(batch, root, batch_id, outputs)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_outputs(batch.sparkSession, root, batch_id, outputs)
         if publish:
             row = live_metrics_state(batch.sparkSession, root).withColumn("batch_id", F.lit(batch_id))
             row.withColumn("published_at", F.current_timestamp()).write.mode("overwrite").parquet(

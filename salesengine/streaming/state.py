@@ -107,18 +107,65 @@ def write_deltas(deltas: DataFrame, root: str, name: str, run_id: int) -> None:
     deltas.write.mode("overwrite").parquet(f"{root}/deltas/{name}/run={run_id}")
 
 
+def _base_versions(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Compacted versions of ``name`` whose write completed, oldest first."""
+    path = f"{root}/base/{name}"
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for st in fs.listStatus(hpath):
+        n = st.getPath().getName()
+        if n.startswith("upto=") and table_exists(spark, f"{path}/{n}"):
+            out.append(int(n.split("=", 1)[1]))
+    return sorted(out)
+
+
 def read_sums(spark: SparkSession, root: str, name: str, keys: Sequence[str], measures: Sequence[str]) -> DataFrame | None:
-    """``base`` plus every delta of ``name``, summed per key."""
+    """The latest compacted ``base`` plus every later delta of ``name``, summed per key."""
     parts = []
-    base = f"{root}/base/{name}"
-    if table_exists(spark, base):
-        parts.append(spark.read.parquet(base))
+    versions = _base_versions(spark, root, name)
+    upto = versions[-1] if versions else -1
+    if versions:
+        parts.append(spark.read.parquet(f"{root}/base/{name}/upto={upto}"))
     deltas = f"{root}/deltas/{name}"
     if path_exists(spark, deltas):
-        parts.append(spark.read.parquet(deltas).drop("run"))
+        parts.append(spark.read.parquet(deltas).where(F.col("run") > upto).drop("run"))
     if not parts:
         return None
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
     return rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def compact(spark: SparkSession, root: str, name: str, keys: Sequence[str], measures: Sequence[str], upto: int) -> None:
+    """Fold the deltas of runs up to ``upto`` into a new base version.
+
+    Keys whose measures all sum to zero are dropped: they stand for nothing.
+    Re-running a compaction writes the same version, so replays are safe.
+    Older deltas stay in place and are skipped by later reads.
+    """
+    sums = read_sums(spark, root, name, keys, measures)
+    if sums is None:
+        return
+    deltas = f"{root}/deltas/{name}"
+    versions = _base_versions(spark, root, name)
+    base_upto = versions[-1] if versions else -1
+    if base_upto >= upto:
+        return
+    parts = []
+    if versions:
+        parts.append(spark.read.parquet(f"{root}/base/{name}/upto={base_upto}"))
+    parts.append(spark.read.parquet(deltas).where((F.col("run") > base_upto) & (F.col("run") <= upto)).drop("run"))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    folded = rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+    nonzero = None
+    for m in measures:
+        c = F.coalesce(F.col(m) != 0, F.lit(False))
+        nonzero = c if nonzero is None else (nonzero | c)
+    folded.where(nonzero).write.mode("overwrite").parquet(f"{root}/base/{name}/upto={upto}")

@@ -82,7 +82,9 @@ def test_ledger_stream_equals_batch_after_restart(spark, tmp_path):
 
     def run():
         stream = spark.readStream.schema(lg.schema).option("maxFilesPerTrigger", 1).parquet(f"{inbox}/*")
-        live.start_ledger_stream(stream, root, ckpt, publish=pub, trigger={"availableNow": True}).awaitTermination()
+        live.start_ledger_stream(
+            stream, root, ckpt, publish=pub, trigger={"availableNow": True}, compact_every=2
+        ).awaitTermination()
 
     for n in names[:2]:
         os.rename(os.path.join(chunks, n), os.path.join(inbox, n))
@@ -106,6 +108,9 @@ def test_replayed_batch_is_not_applied_twice(spark, tmp_path):
     sales = ledger_src.prepare_sales(ledger_src.current_transactions(lg))
     same(live.daily_revenue_state(spark, root), timeseries.daily_revenue(sales), ["date"])
     assert state.read_current(spark, root).count() == lg.select("txn_id").distinct().count()
+    live.compact_outputs(spark, root, 0, ("daily_revenue",))
+    live.compact_outputs(spark, root, 0, ("daily_revenue",))
+    same(live.daily_revenue_state(spark, root), timeseries.daily_revenue(sales), ["date"])
 
 
 @pytest.mark.parametrize("maxfiles", [1, 3])
