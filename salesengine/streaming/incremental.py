@@ -104,14 +104,20 @@ def customer_history_state(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def incremental_customer_history(ledger: DataFrame, root: str, buckets: int = state.DEFAULT_BUCKETS) -> DataFrame:
+def incremental_customer_history(
+    ledger: DataFrame, root: str, buckets: int = state.DEFAULT_BUCKETS, compact_every: int = 10
+) -> DataFrame:
     """One run: merge newly landed rows, record the customer deltas they cause,
-    and return the customer history table as of this run."""
+    and return the customer history table as of this run. Every
+    ``compact_every`` runs the deltas fold into a new base version."""
     spark = ledger.sparkSession
     run_id, changes = merge_new_rows(ledger, root, buckets)
     if changes is not None:
         sums, days = customer_deltas(changes)
         state.write_deltas(sums, root, "customer_sums", run_id)
         state.write_deltas(days, root, "customer_days", run_id)
+        if compact_every and run_id % compact_every == 0:
+            state.compact(spark, root, "customer_sums", ["customer_id"], ["revenue", "amounts", "rows"], run_id)
+            state.compact(spark, root, "customer_days", ["customer_id", "date"], ["n"], run_id)
         finish_run(spark, root, run_id)
     return customer_history_state(spark, root)

@@ -52,8 +52,8 @@ def test_customer_history_in_runs_equals_batch(spark, tmp_path):
     lg = odd_ledger(spark)
     root = str(tmp_path / "history")
     for c in cuts(lg, 4):
-        incremental.incremental_customer_history(lg.where(F.col("ingested_at") <= F.lit(c)), root)
-    got = incremental.incremental_customer_history(lg, root)
+        incremental.incremental_customer_history(lg.where(F.col("ingested_at") <= F.lit(c)), root, compact_every=2)
+    got = incremental.incremental_customer_history(lg, root, compact_every=2)
     want = customers.customer_history(ledger_src.prepare_sales(ledger_src.current_transactions(lg)))
     same(got, want, ["customer_id"])
     rerun = incremental.incremental_customer_history(lg, root)
