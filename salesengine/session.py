@@ -1,14 +1,16 @@
 """Where jobs keep what they write, and how they cut long lineage.
 
-Jobs never pick a machine-local folder. Lineage is cut with ``checkpoint()`` into
-the shared folder named by ``spark.checkpoint.dir``; job outputs go below
-``salesengine.output.dir``. Where either setting is missing, the session's
-warehouse folder is used, which a cluster points at shared storage.
+Everything a job writes must be readable by every executor. Lineage is cut with
+``checkpoint()`` into the shared folder named by ``spark.checkpoint.dir``, and job
+outputs go below ``salesengine.output.dir``, or else below the checkpoint folder.
+Only a session in local mode may leave both settings out; it then uses its own
+warehouse folder. On a cluster that is an error.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +23,22 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
-def _warehouse(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that all executors share, from ``spark.checkpoint.dir``."""
+    folder = _conf(spark, "spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering it with the context."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    folder = _conf(spark, "spark.checkpoint.dir") or _warehouse(spark) + "/_checkpoints"
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -47,7 +52,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def output_root(spark: SparkSession) -> str:
-    return (_conf(spark, OUTPUT_DIR_CONF) or _warehouse(spark) + "/salesengine").rstrip("/")
+    return (_conf(spark, OUTPUT_DIR_CONF) or shared_dir(spark) + "/salesengine").rstrip("/")
 
 
 def dataset_dir(spark: SparkSession, input_path: str, name: str) -> str:
@@ -75,3 +80,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completed Spark write."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def save(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` as Parquet into a new shared folder; return it reread, and the folder."""
+    folder = fresh_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder), folder
+
+
+def remove_made(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``save`` made in this run and that nothing reads any more."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
