@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -101,7 +101,7 @@ class LineIndex:
         empty = cls(postings, no_filters, shards, min_docs, min_chars)
         return empty._with(postings, empty.references().withColumn("added", F.lit(True)))
 
-    def _shard(self) -> F.Column:
+    def _shard(self) -> Column:
         return F.pmod("key_low", F.lit(self.shards))
 
     def references(self, postings: DataFrame | None = None) -> DataFrame:
