@@ -56,9 +56,9 @@ class WaveletMatrix:
         """Build the planes of unsigned integers."""
         bits, planes, kept = max(1, int(ids.max(initial=0)).bit_length()), [], ids
         for bit in reversed(range(bits)):
-            ones = (kept >> bit & 1).astype(bool)
+            ones = (kept & kept.dtype.type(1 << bit)) != 0
             planes.append(np.packbits(ones, bitorder="little").tobytes())
-            kept = np.concatenate([kept[~ones], kept[ones]])
+            kept = kept.take(np.concatenate([np.flatnonzero(~ones), np.flatnonzero(ones)]))
         return cls(len(ids), planes)
 
     def _ones(self, level: int) -> np.ndarray:

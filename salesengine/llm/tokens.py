@@ -9,7 +9,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_500_000
 _PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,]?)").fullmatch
 _PROBES = ("The  Größe, of\nit's a b.c 1234 idiot. x", "plain", "words,", "élan.", "überall")
 
@@ -36,7 +36,7 @@ class _WordIds(dict):
         lower = word.lower()
         if self.plain and (parts := _PLAIN_WORD(lower)):
             if parts[2]:
-                ids = self[parts[1]] + self.full(parts[2])
+                ids = self[parts[1]] + self[parts[2]]
             elif lower != word:
                 ids = self[lower]
             else:
