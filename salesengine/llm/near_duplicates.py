@@ -5,9 +5,11 @@
    sketch, a bitmap in which each sample flips one bit: the number of bits in which two
    sketches differ tells how many samples differ.
 2. Documents with equal sets become one class. In each bucket all classes are compared with
-   the smallest, which ties large groups together with one comparison for each member.
+   one leader, the one that meets most others; this ties large groups together with one
+   comparison for each member.
 3. Classes that still share a bucket but no component are compared by their sketches, in tiles
-   of a bucket, and only pairs that may be similar enough go on.
+   of a bucket, and only pairs that may be similar enough go on. A second bitmap, in which each shingle
+   flips a bit, tells pairs just below the limit apart.
 4. Every link is confirmed on the whole sets.
 """
 
@@ -26,11 +28,12 @@ from salesengine.session import save
 
 BANDS, ROWS = 20, 4
 SKETCH_WORDS = 4
+PARITY_WORDS = 16
 TILE = 512
 #: Standard deviations of the sketch distance that a pair at the wanted similarity may lie above its mean.
 SLACK = 4.5
 
-FEATURES = "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>, sketch array<long>"
+FEATURES = "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>, sketch array<long>, parity array<long>"
 _SAMPLES = BANDS * ROWS
 _FLIPS, _FACTORS = (mix(np.arange(1 + k, _SAMPLES + 1 + k, dtype=np.uint64)) | np.uint64(1) for k in (0, 1000))
 
@@ -55,14 +58,18 @@ def _features_task(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.
         bit = samples % np.uint64(64 * SKETCH_WORDS)
         for row in bit:
             sketch[np.arange(len(full)), (row >> np.uint64(6)).astype(int)] ^= np.uint64(1) << (row & np.uint64(63))
+        doc = np.repeat(np.arange(len(full)), counts[full])
+        places = doc * 64 * PARITY_WORDS + (mix(sets[: len(doc)]) % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
+        odd = np.bincount(places, minlength=len(full) * 64 * PARITY_WORDS).astype(np.uint8) & 1
+        parity = np.packbits(odd).view(np.uint64)
         sums, xors = np.zeros((2, batch.num_rows), dtype=np.uint64)
         if len(full):
             sums[full], xors[full] = np.add.reduceat(sets, at), np.bitwise_xor.reduceat(mix(sets), at)
         arrays = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(sums.view(np.int64)), pa.array(xors.view(np.int64))]
-        for values, width in ((bands.T, BANDS), (sketch, SKETCH_WORDS)):
+        for values, width in ((bands.T, BANDS), (sketch, SKETCH_WORDS), (parity, PARITY_WORDS)):
             offsets = np.concatenate([[0], np.cumsum(np.where(counts > 0, width, 0))]).astype(np.int32)
             arrays.append(pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(values).ravel().view(np.int64))))
-        yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "n_shingles", "set_sum", "set_xor", "bands", "sketch"])
+        yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "n_shingles", "set_sum", "set_xor", "bands", "sketch", "parity"])
 
 
 def largest_distance(similarity: float) -> int:
@@ -124,16 +131,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     features, _ = save(docs.mapInArrow(lambda b: _features_task(b, shingle_words), FEATURES), "document-sketches")
     of_set = ["n_shingles", "set_sum", "set_xor"]
     known = features.where("n_shingles > 0 and doc_id is not null")
-    classes = known.groupBy(*of_set).agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("first"))
+    classes = known.groupBy(*of_set).agg(F.min(F.struct("doc_id", "bands", "sketch", "parity")).alias("first"))
     classes, _ = save(classes.select(*of_set, "first.*"), "document-classes")
     representative = classes.select(*of_set, F.col("doc_id").alias("b"))
     copies = known.select("doc_id", *of_set).join(representative, of_set).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
 
     buckets = classes.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
-    members, _ = save(buckets.join(shared.where("members > 1"), "bucket"), "buckets")
-    stars = members.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = confirmed(docs, stars, shingle_words, percent)
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    members, _ = save(buckets.join(shared, "bucket"), "shared-buckets")
+    # the text that others were made from meets more of them than they meet each other, so it leads its buckets
+    met = members.groupBy("doc_id").agg(F.sum("members").alias("met"))
+    led = members.join(met, "doc_id").groupBy("bucket").agg(F.max(F.struct("met", (-F.col("doc_id")).alias("last"))).alias("most"))
+    led = led.select("bucket", (-F.col("most.last")).alias("leader"))
+    members, _ = save(members.join(led, "bucket"), "buckets")
+    stars = members.where("doc_id <> leader").select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b"))
+    links = confirmed(docs, stars.distinct(), shingle_words, percent)
 
     # what the stars leave: classes in one bucket, but not yet in one component
     tied = components(links)
@@ -142,27 +154,32 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     leading = placed.where("doc_id = leader").select("bucket", F.col("group").alias("leading"))
     placed = placed.join(leading, "bucket").withColumn("other", F.col("group") != F.col("leading"))
     others = placed.where("other").groupBy("bucket").agg(F.count("*").alias("others"))
-    placed = placed.join(others, "bucket").join(classes.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    placed = placed.join(others, "bucket").join(classes.select("doc_id", "n_shingles", "sketch", "parity"), "doc_id")
     placed, _ = save(placed, "open-buckets")
     tile = F.xxhash64("doc_id")
     every = placed.select(
-        "bucket", "doc_id", "group", "other", "n_shingles", "sketch",
+        "bucket", "doc_id", "group", "other", "n_shingles", "sketch", "parity",
         F.pmod(tile, _tiles(F.col("members"))).alias("column"),
         F.explode(F.sequence(F.lit(0).cast("long"), _tiles(F.col("others")) - 1)).alias("row"),
     )
     some = placed.where("other").select(
-        "bucket", "doc_id", "group", "n_shingles", "sketch",
+        "bucket", "doc_id", "group", "n_shingles", "sketch", "parity",
         F.pmod(tile, _tiles(F.col("others"))).alias("row"),
         F.explode(F.sequence(F.lit(0).cast("long"), _tiles(F.col("members")) - 1)).alias("column"),
     )
     x, y = some.alias("x"), every.alias("y")
-    distance = sum(F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(SKETCH_WORDS))
+
+    def distance(sketch: str, words: int) -> Column:
+        return sum(F.bit_count(F.col(f"x.{sketch}")[k].bitwiseXOR(F.col(f"y.{sketch}")[k])) for k in range(words))
+
     sizes = F.col("x.n_shingles"), F.col("y.n_shingles")
     near = x.join(
         y,
         (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.row") == F.col("y.row")) & (F.col("x.column") == F.col("y.column"))
         & (F.col("x.group") != F.col("y.group")) & (~F.col("y.other") | (F.col("x.doc_id") < F.col("y.doc_id")))
-        & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (distance <= largest_distance(percent / 100)),
+        & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (distance("sketch", SKETCH_WORDS) <= largest_distance(percent / 100))
+        # no more bits can differ than shingles do, so this drops no similar pair
+        & ((100 + percent) * distance("parity", PARITY_WORDS) <= (100 - percent) * (sizes[0] + sizes[1])),
     )
     pairs = near.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
     rest = confirmed(docs, save(pairs, "near-pairs")[0], shingle_words, percent)
