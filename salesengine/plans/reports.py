@@ -25,10 +25,10 @@ class SegmentReport:
     def page(self, limit: int = 100) -> DataFrame:
         return customers.customer_page(self.customers, limit)
 
-    def to_long(self, limit: int = 100) -> DataFrame:
-        """The segments response as one table with a ``section`` column."""
-        page = self.page(limit).select(
-            F.lit("customers").alias("section"), "rank", "customer_id", "segment_name", "recency",
+    def to_long(self) -> DataFrame:
+        """The whole report, with every customer, as one table with a ``section`` column."""
+        page = self.customers.select(
+            F.lit("customers").alias("section"), F.lit(None).cast("int").alias("rank"), "customer_id", "segment_name", "recency",
             "frequency", "monetary", "clv_prediction", F.lit(None).cast("bigint").alias("customers"))
         dist = self.distribution.select(
             F.lit("distribution").alias("section"), "rank", F.lit(None).cast("string").alias("customer_id"),

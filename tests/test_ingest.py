@@ -176,6 +176,19 @@ def test_posts_rules_by_example(spark):
     assert out[3].reasons == ["unparseable"]
 
 
+def test_large_quantities_stay_exact_or_are_rejected(spark):
+    # Made-up payloads for the test.
+    sale = {"date": "2024-02-03", "product_id": "P", "customer_id": "C", "unit_price": 1, "total_amount": 1, "category": "x"}
+    amounts = [9007199254740993, "9007199254740993", "99999999999999999999", 99999999999999999999, 3.0]
+    rows = [(i, json.dumps(sale | {"quantity": q})) for i, q in enumerate(amounts)]
+    df = spark.createDataFrame(rows, "post_id bigint, payload string").selectExpr(
+        "post_id", "current_timestamp() AS received_at", "'web' AS channel", "payload"
+    )
+    out = {r.post_id: (r.quantity, r.reasons) for r in posts.parse_posts(df).collect()}
+    large = (9007199254740993, [])
+    assert out == {0: large, 1: large, 2: (None, ["quantity_invalid"]), 3: (None, ["quantity_invalid"]), 4: (3, [])}
+
+
 DUCK_CASES = {
     "validate_transactions": (jobs.validate_transactions, validation.VALIDATE_TRANSACTIONS_SQL, ["txn_id", "revision"]),
     "request_validation": (jobs.request_validation, validation.REQUEST_VALIDATION_SQL, ["request_id"]),
