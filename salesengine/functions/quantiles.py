@@ -1,159 +1,62 @@
 """Quantiles of a column across a whole table, exact or approximate.
 
 Spark's exact ``percentile`` aggregate merges every distinct value of a group in
-one task. ``exact_percentiles`` instead narrows each wanted order statistic with
-distributed passes: ``percentile_approx`` brackets the rank, exact counts confirm
-the bracket, and only when a bracket holds few distinct values are those values
-(with their counts) brought to the driver. The driver therefore never receives
-more than ``collect_limit`` values per bracket, however large the table is, and a
-value repeated across a third of all rows costs one (value, count) pair.
+one task. ``exact_percentiles`` instead counts each distinct value, sorts the counts
+into ranges, one for each partition, and adds up the ranges before each one. Every partition then
+knows the ranks of its own values, and only those at the wanted ranks are returned:
+one row for each group reaches the driver, however large the table is.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesengine.session import cut_lineage
 
-def _positions(n: int, probs) -> list[tuple[float, int, int]]:
-    out = []
-    for p in probs:
-        pos = float(p) * (n - 1)
-        out.append((pos, int(math.floor(pos)), int(math.ceil(pos))))
-    return out
-
-
-def _interpolate(lo: float, hi: float, frac: float) -> float:
-    return lo if lo == hi else lo + (hi - lo) * frac
 
-
-def exact_percentiles(
-    df: DataFrame,
-    value: str,
-    probs,
-    group: str | None = None,
-    collect_limit: int = 50_000,
-    accuracy: int = 10_000,
-    max_rounds: int = 8,
-) -> dict:
+def exact_percentiles(df: DataFrame, value: str, probs, group: str | None = None) -> dict:
     """Linearly interpolated quantiles of ``value`` (NULL and NaN skipped).
 
     Returns ``{group_value: [q for q in probs]}``; without ``group`` the only key is
-    ``None``. A group without values maps to a list of ``None``.
+    ``None``, with a list of ``None`` if there are no values. A group without values has no key.
     """
-    gcol = F.col(group) if group else F.lit(None).cast("string")
-    # Every pass below re-reads these two columns, not the plan that made them.
-    base = (
-        df.select(gcol.alias("g"), F.col(value).cast("double").alias("x"))
-        .where(F.col("x").isNotNull() & ~F.isnan("x"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    g = F.col(group) if group else F.lit(None).cast("string")
+    values = df.select(g.alias("g"), F.col(value).cast("double").alias("x")).where("x is not null and not isnan(x)")
+    counts = values.groupBy("g", "x").agg(F.count("*").alias("n"))
+    # written once, so that a value keeps its range if a task runs again
+    ranged = cut_lineage(counts.repartitionByRange("g", "x").withColumn("part", F.spark_partition_id()))
+
+    in_group = Window.partitionBy("g")
+    up_to_here = in_group.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = ranged.groupBy("g", "part").agg(F.sum("n").alias("rows")).select(
+        F.col("g").alias("of_g"),
+        F.col("part").alias("of_part"),
+        (F.sum("rows").over(up_to_here) - F.col("rows")).alias("before"),
+        F.sum("rows").over(in_group).alias("total"),
     )
-    stats = base.groupBy("g").agg(
-        F.count("x").alias("n"),
-        F.approx_count_distinct("x", 0.05).alias("nd"),
-        F.min("x").alias("lo"),
-        F.max("x").alias("hi"),
-    ).collect()
-
-    positions = {}
-    items = {}
-    for row in stats:
-        positions[row.g] = _positions(row.n, probs)
-        for _, r_lo, r_hi in positions[row.g]:
-            for rank in (r_lo, r_hi):
-                items[(row.g, rank)] = {"lo": row.lo, "hi": row.hi, "below": 0, "rows": row.n, "nd": row.nd}
-
-    found: dict = {}
-    rounds = 0
-    while items:
-        rounds += 1
-        small = {k: s for k, s in items.items() if s["nd"] <= collect_limit or s["lo"] == s["hi"] or rounds > max_rounds}
-        big = {k: s for k, s in items.items() if k not in small}
-        if small:
-            found.update(_resolve_by_collect(base, small))
-        if big:
-            big = _refine(base, big, accuracy)
-        items = big
-
-    base.unpersist()
+    ranked = ranged.join(ranges, F.col("g").eqNullSafe(F.col("of_g")) & (F.col("part") == F.col("of_part")))
+    up_to_value = Window.partitionBy("g", "part").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranked.withColumn("end", F.col("before") + F.sum("n").over(up_to_value))
+
+    wanted = []
+    for i, p in enumerate(probs):
+        position = F.lit(float(p)) * (F.col("total") - 1)
+        for name, rank in ((f"low_{i}", F.floor(position)), (f"high_{i}", F.ceil(position))):
+            here = (F.col("end") - F.col("n") <= rank) & (rank < F.col("end"))
+            wanted.append(F.max(F.when(here, F.col("x"))).alias(name))
     result = {}
-    for g, pos_list in positions.items():
-        result[g] = [_interpolate(found[(g, lo)], found[(g, hi)], pos - lo) for pos, lo, hi in pos_list]
+    for row in ranked.groupBy("g").agg(F.first("total").alias("total"), *wanted).collect():
+        result[row["g"]] = []
+        for i, p in enumerate(probs):
+            low, high = row[f"low_{i}"], row[f"high_{i}"]
+            share = float(p) * (row["total"] - 1) % 1
+            result[row["g"]].append(low if low == high else low + (high - low) * share)
     if not result and group is None:
         result[None] = [None for _ in probs]
     return result
 
 
-def _resolve_by_collect(base: DataFrame, items: dict) -> dict:
-    ranges = defaultdict(lambda: [math.inf, -math.inf])
-    for (g, _), s in items.items():
-        ranges[g][0] = min(ranges[g][0], s["lo"])
-        ranges[g][1] = max(ranges[g][1], s["hi"])
-    cond = None
-    for g, (lo, hi) in ranges.items():
-        c = F.col("g").eqNullSafe(F.lit(g)) & F.col("x").between(F.lit(lo), F.lit(hi))
-        cond = c if cond is None else (cond | c)
-    counts = defaultdict(list)
-    for row in base.where(cond).groupBy("g", "x").count().collect():
-        counts[row.g].append((row.x, row["count"]))
-    for g in counts:
-        counts[g].sort()
-    out = {}
-    for (g, rank), s in items.items():
-        seen = s["below"]
-        for x, c in counts[g]:
-            if x < s["lo"]:
-                continue
-            seen += c
-            if seen > rank:
-                out[(g, rank)] = x
-                break
-        else:
-            out[(g, rank)] = s["hi"]
-    return out
-
-
-def _refine(base: DataFrame, items: dict, accuracy: int) -> dict:
-    keys = list(items)
-    margin = 2.0 / accuracy
-    aggs = []
-    for i, (g, rank) in enumerate(keys):
-        s = items[(g, rank)]
-        frac = (rank - s["below"]) / max(s["rows"], 1)
-        inside = F.col("g").eqNullSafe(F.lit(g)) & F.col("x").between(F.lit(s["lo"]), F.lit(s["hi"]))
-        aggs.append(
-            F.percentile_approx(
-                F.when(inside, F.col("x")), [max(0.0, frac - margin), min(1.0, frac + margin)], accuracy
-            ).alias(f"b{i}")
-        )
-    brackets = base.agg(*aggs).first()
-    checks = []
-    for i, (g, _) in enumerate(keys):
-        lo, hi = brackets[f"b{i}"]
-        gm = F.col("g").eqNullSafe(F.lit(g))
-        inside = gm & F.col("x").between(F.lit(lo), F.lit(hi))
-        checks += [
-            F.count_if(gm & (F.col("x") < F.lit(lo))).alias(f"below{i}"),
-            F.count_if(inside).alias(f"rows{i}"),
-            F.approx_count_distinct(F.when(inside, F.col("x")), 0.05).alias(f"nd{i}"),
-        ]
-    counted = base.agg(*checks).first()
-    out = {}
-    for i, (g, rank) in enumerate(keys):
-        lo, hi = brackets[f"b{i}"]
-        below, rows = counted[f"below{i}"], counted[f"rows{i}"]
-        if below <= rank < below + rows:
-            out[(g, rank)] = {"lo": lo, "hi": hi, "below": below, "rows": rows, "nd": counted[f"nd{i}"]}
-        else:
-            # The sketch missed; keep the previous, still valid bracket.
-            out[(g, rank)] = items[(g, rank)]
-    return out
-
-
 def approx_percentiles(df: DataFrame, value: str, probs, group: str | None = None, accuracy: int = 10_000) -> DataFrame:
     """``percentile_approx`` per group: one bounded sketch per group, rank error
     at most ``1 / accuracy`` of the group size."""

@@ -265,7 +265,7 @@ def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     current = ledger.current_transactions(_ledger(spark, data_dir))
     kept = ledger.with_transaction_ids(validation.valid_current(current))
-    sinks.append_new(kept, dataset_dir(spark, data_dir, "sales_table"), ["year", "month", "transaction_id"], ["year", "month"])
+    sinks.append_new(kept, dataset_dir(spark, data_dir, "sales_table"), ["transaction_id"], ["year", "month"])
     return kept
 
 

@@ -9,12 +9,10 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 Z_COLUMNS = ("recency_z", "frequency_z", "monetary_z")
 CENTROID_COLUMNS = ("centroid_recency", "centroid_frequency", "centroid_monetary")
 
@@ -25,83 +23,80 @@ def check_segments(k: int) -> int:
     return int(k)
 
 
-def _nearest(centers: list[tuple[float, float, float]]) -> Column:
-    """Id of the nearest centre by squared Euclidean distance, ties to the lower id."""
-    dists = []
-    for i, c in enumerate(centers):
-        d = sum((F.col(z) - F.lit(float(v))) ** 2 for z, v in zip(Z_COLUMNS, c))
-        dists.append(F.struct(d.alias("d"), F.lit(i).alias("i")))
-    return (F.least(*dists) if len(dists) > 1 else dists[0])["i"]
+def _nearest(centers: list[tuple[float, ...]]) -> Column:
+    """``d`` and ``i``: squared distance and id of the nearest centre, ties to the lower id."""
+    distances = [" + ".join(f"power({z} - ({v!r}D), 2)" for z, v in zip(Z_COLUMNS, c)) for c in centers]
+    structs = [f"struct({d} AS d, {i} AS i)" for i, d in enumerate(distances)]
+    return F.expr(f"least({', '.join(structs)})" if len(structs) > 1 else structs[0])
 
 
-def _initial_centers(points: DataFrame, k: int, seed: int, sample_rows: int = 20_000) -> list[tuple[float, float, float]]:
-    """k-means++ seeds refined by Lloyd passes on a bounded random sample.
+def _seeds(points: DataFrame, k: int, seed: int, starts: int) -> list[list[tuple[float, ...]]]:
+    """k-means++ centres for every start, drawn from all points.
 
-    At most about ``sample_rows`` points reach the driver whatever the customer
-    count; the exact passes over all points then start close to an optimum.
+    A point is drawn with a chance proportional to its squared distance from the centres so far: each
+    point divides that distance by an exponential number made from its ``customer_id``, and the largest
+    wins. The draw therefore does not depend on the order or partitions of the rows.
+    """
+    chosen: list[list[tuple[float, ...]]] = [[] for _ in range(starts)]
+    for step in range(k):
+        draws = []
+        for start, centers in enumerate(chosen):
+            number = F.pmod(F.xxhash64(F.lit(f"{seed}/{start}/{step}"), "customer_id"), F.lit(1 << 52))
+            chance = _nearest(centers)["d"] if centers else F.lit(1.0)
+            score = chance / -F.log((number + 0.5) / float(1 << 52))
+            draws.append(F.max(F.struct(score.alias("score"), "customer_id", *Z_COLUMNS)).alias(f"start_{start}"))
+        drawn = points.agg(*draws).first()
+        for start, centers in enumerate(chosen):
+            centers.append(tuple(drawn[f"start_{start}"][z] for z in Z_COLUMNS))
+    return chosen
+
+
+def _settle(points: DataFrame, centers: list[list[tuple[float, ...]]]) -> list[tuple[float, ...]]:
+    """Move the centres of all starts to their members' means until none moves; return the best start's.
+
+    Means are taken over decimals, so they are the same in whatever order rows are added up.
     """
-    n = points.count()
-    frac = min(1.0, sample_rows / max(n, 1))
-    rows = points.sample(fraction=frac, seed=seed).select(*Z_COLUMNS).collect()
-    if not rows:
-        rows = points.select(*Z_COLUMNS).limit(sample_rows).collect()
-    x = np.array([[float(v) for v in r] for r in rows])
-    rng = np.random.default_rng(seed)
-    centers = [x[rng.integers(len(x))]]
-    for _ in range(1, k):
-        d2 = np.min(((x[:, None, :] - np.array(centers)[None, :, :]) ** 2).sum(axis=2), axis=1)
-        total = d2.sum()
-        centers.append(x[rng.choice(len(x), p=d2 / total)] if total > 0 else x[rng.integers(len(x))])
-    c = np.array(centers)
-    for _ in range(100):
-        label = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-        new = np.array([x[label == j].mean(axis=0) if (label == j).any() else c[j] for j in range(k)])
-        if np.allclose(new, c, rtol=0, atol=1e-12):
-            break
-        c = new
-    return [tuple(float(v) for v in row) for row in c]
-
-
-def cluster_customers(scaled: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 100) -> DataFrame:
+    moving, spread = set(range(len(centers))), {}
+    means = [F.avg(F.col(z).cast("decimal(30,12)")).cast("double").alias(z) for z in Z_COLUMNS]
+    while moving:
+        nearest = F.array(*[F.struct(F.lit(s).alias("start"), _nearest(centers[s]).alias("to")) for s in sorted(moving)])
+        placed = points.select(F.explode(nearest).alias("at"), *Z_COLUMNS)
+        distance = F.sum(F.col("at.to.d").cast("decimal(30,12)")).alias("distance")
+        rows = placed.groupBy("at.start", "at.to.i").agg(*means, distance).collect()
+        for s in sorted(moving):
+            mine = [r for r in rows if r["start"] == s]
+            moved = list(centers[s])
+            for r in mine:
+                moved[r["i"]] = tuple(r[z] for z in Z_COLUMNS)
+            if moved == centers[s]:
+                moving.remove(s)
+                spread[s] = round(sum(r["distance"] for r in mine), 6)
+            centers[s] = moved
+    return centers[min(spread, key=lambda s: (spread[s], s))]
+
+
+def cluster_customers(scaled: DataFrame, k: int = 4, seed: int = 42, starts: int = 4) -> DataFrame:
     """Assign each customer with three non-null z-scores to one of ``k`` clusters.
 
-    k-means++ on a bounded sample seeds the centres; Lloyd passes over all
-    points then run until no point changes cluster, so every centroid is the
-    mean of its members and no member is nearer to another centroid. Cluster
-    ids are 0..k-1 in seeding order.
+    k-means from ``starts`` sets of centres, each run over all points until no centre moves; the one with
+    the smallest squared distances is kept. Every centroid is then the mean of its members, and no
+    member is nearer to another centroid. The same customers and ``seed`` give the same clusters, however the
+    rows are partitioned. Cluster ids are 0..k-1 in seeding order.
     """
     k = check_segments(k)
     # Every pass re-reads the same points with new literal centroids, so the
     # lineage never grows; a lost cached block is recomputed from its plan.
     points = (
         scaled.where(F.col(Z_COLUMNS[0]).isNotNull() & F.col(Z_COLUMNS[1]).isNotNull() & F.col(Z_COLUMNS[2]).isNotNull())
-        .select("customer_id", *Z_COLUMNS)
+        .select("customer_id", *[F.round(F.col(z).cast("double"), 12).alias(z) for z in Z_COLUMNS])
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     if points.isEmpty():
         return points.select(
             "customer_id", F.lit(0).alias("cluster"), *[F.lit(0.0).alias(c) for c in CENTROID_COLUMNS]
         ).limit(0)
-    centers = _initial_centers(points, k, seed)
-    previous = None
-    for _ in range(max_iter):
-        current = _nearest(centers)
-        changed = F.lit(0) if previous is None else (current != previous).cast("int")
-        rows = (
-            points.select(current.alias("c"), *Z_COLUMNS, changed.alias("moved"))
-            .groupBy("c")
-            .agg(*[F.avg(z).alias(z) for z in Z_COLUMNS], F.sum("moved").alias("moved"))
-            .collect()
-        )
-        moved = sum(r["moved"] for r in rows)
-        means = list(centers)
-        for r in rows:
-            means[r["c"]] = tuple(float(r[z]) for z in Z_COLUMNS)
-        if previous is not None and moved == 0:
-            centers = means
-            break
-        previous, centers = current, means
-    final = _nearest(centers)
+    centers = _settle(points, _seeds(points, k, seed, starts))
+    final = _nearest(centers)["i"]
     centroid = F.element_at(
         F.array(*[F.struct(*[F.lit(float(v)).alias(n) for n, v in zip(CENTROID_COLUMNS, c)]) for c in centers]),
         final + 1,

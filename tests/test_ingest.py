@@ -234,3 +234,13 @@ def test_read_sales_csv_picks_columns_by_name(spark, tmp_path):
     rows = read_sales_csv(spark, str(path)).orderBy("product_id").collect()
     assert rows[0].category == "Toys, Games" and rows[0].quantity == 2 and rows[0].date == dt.date(2024, 1, 5)
     assert rows[1].total_amount is None and rows[1].quantity is None and rows[1].date is None
+
+
+def test_csv_columns_may_stand_anywhere_in_a_wide_file(spark):
+    # made-up export whose sale columns follow 33 others
+    header = ",".join([f"extra_{i}" for i in range(33)] + list(csv_export.SALE_COLUMNS))
+    line = ",".join(['"a,b"'] * 33 + ["2024-03-01", "P1", "C1", "2", "1.5", "3.0", '"Food, fresh"'])
+    lines = spark.createDataFrame([("wide", 1, header), ("wide", 2, line)], "file_name string, line_no bigint, line string")
+    row = csv_export.validate_export_rows(csv_export.read_csv_export(lines)).first()
+    assert (row.status, str(row.date), row.quantity, row.category) == ("valid", "2024-03-01", 2, "Food, fresh")
+    assert csv_export.read_csv_export(lines.limit(0)).count() == 0

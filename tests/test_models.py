@@ -81,10 +81,43 @@ def test_exact_percentiles_match_numpy(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     clean = np.array([v for v in values if v is not None and not np.isnan(v)])
     probs = (0.05, 0.25, 0.5, 0.75)
-    got = exact_percentiles(df, "x", probs, collect_limit=3)[None]
+    got = exact_percentiles(df, "x", probs)[None]
     assert got == pytest.approx(list(np.quantile(clean, probs)))
 
 
+def test_exact_percentiles_of_groups_with_many_values(spark):
+    df = spark.range(250_000).selectExpr("if(id % 5 = 0, 'a', 'b') AS g", "cast(id * 7919 % 250000 AS double) AS x")
+    df = df.union(spark.createDataFrame([(None, 3.0), ("empty", None)], "g string, x double"))
+    got = exact_percentiles(df, "x", (0.25, 0.5), group="g")
+    numbers = np.arange(250_000)
+    multiples = numbers * 7919 % 250_000
+    assert got["a"] == pytest.approx(list(np.quantile(multiples[numbers % 5 == 0], (0.25, 0.5))))
+    assert got["b"] == pytest.approx(list(np.quantile(multiples[numbers % 5 != 0], (0.25, 0.5))))
+    assert got[None] == [3.0, 3.0] and "empty" not in got
+
+
+def test_summary_keeps_a_measure_without_values(spark):
+    schema = "product_id string, " + ", ".join(f"{m} double" for m in products.PRODUCT_MEASURES)
+    df = spark.createDataFrame([("P1", *[None if m == "avg_price" else 2.0 for m in products.PRODUCT_MEASURES])], schema)
+    for exact in (True, False):
+        rows = {r.measure: r for r in products.product_summary(df, exact).collect()}
+        assert set(rows) == set(products.PRODUCT_MEASURES)
+        assert (rows["avg_price"]["count"], rows["avg_price"].p50) == (0, None)
+        assert (rows["units"]["count"], rows["units"].p50) == (1, 2.0)
+
+
+def test_segments_do_not_depend_on_partitions(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    scaled = customers.scale_rfm(customers.rfm(jobs.sales(spark, data))).cache()
+    for k in (4, 7):
+        found = []
+        for n in (1, 3, 7):
+            dealt = scaled.repartition(n, "monetary_z")
+            found.append({r.customer_id: r.cluster for r in segments.cluster_customers(dealt, k).collect()})
+        assert found[0] == found[1] == found[2]
+    scaled.unpersist()
+
+
 def test_kmeans_is_a_fixed_point(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scaled = customers.scale_rfm(customers.rfm(jobs.sales(spark, data)))
