@@ -15,6 +15,7 @@ import pytest
 from salesengine import jobs
 from salesengine.operators import validation
 from salesengine.plans import requests as request_plans
+from salesengine.session import dataset_dir
 from salesengine.sources import csv_export, posts
 from tests.compare import assert_same, duck
 
@@ -244,3 +245,18 @@ def test_csv_columns_may_stand_anywhere_in_a_wide_file(spark):
     row = csv_export.validate_export_rows(csv_export.read_csv_export(lines)).first()
     assert (row.status, str(row.date), row.quantity, row.category) == ("valid", "2024-03-01", 2, "Food, fresh")
     assert csv_export.read_csv_export(lines.limit(0)).count() == 0
+
+
+def test_a_sale_whose_date_was_corrected_is_not_appended_again(spark, tmp_path):
+    # made-up sale, first landed in January and later corrected to February
+    schema = (
+        "txn_id bigint, revision int, date date, product_id string, customer_id string, quantity bigint,"
+        " unit_price double, total_amount double, category string, source string, ingested_at timestamp"
+    )
+    for revision, month in ((1, 1), (2, 2)):
+        sale = (7, revision, dt.date(2024, month, 5), "P1", "C1", 2, 1.5, 3.0, "Food", "pos", dt.datetime(2024, 3, 1))
+        folder_of_run = tmp_path / "transactions.parquet"
+        spark.createDataFrame([sale], schema).write.mode("overwrite").parquet(str(folder_of_run))
+        jobs.append_transactions(spark, str(tmp_path)).count()
+    table = spark.read.parquet(dataset_dir(spark, str(tmp_path), "sales_table"))
+    assert [r.transaction_id for r in table.collect()] == ["TXN-7"]
