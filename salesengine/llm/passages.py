@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ REACH = 22
 SHINGLE = 5
 BANDS, ROWS = 4, 2
 PERCENT = 80
+BAND_COLUMNS = ["deal", "doc_id", "place", "first_doc", "first_place"]
 
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 _WEIGHTS = mix(np.arange(101, 101 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
@@ -48,6 +50,11 @@ def _begins(hashes: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bands_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Paragraphs to be dealt out by bucket.
+
+    Of those that meet in a bucket here already, only the first goes there. The others name it as their
+    partner and are dealt out evenly, so a passage that most documents share doesn't fill one task.
+    """
     for batch in chunks(iter(batches), "text"):
         words = hash_words(*text_bytes(batch.column("text")))
         if len(words.hashes) < PARAGRAPH:
@@ -60,26 +67,41 @@ def _bands_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[text]
         for band in range(BANDS):
             bucket = mix(sum(samples[band * ROWS + k] * _WEIGHTS[k] for k in range(ROWS)) + np.uint64(band))
+            order = np.lexsort((text, bucket))
+            new = np.ones(len(order), dtype=bool)
+            new[1:] = bucket[order[1:]] != bucket[order[:-1]]
             # a text that repeats itself meets other texts once
-            _, once = np.unique(np.stack([bucket, text.astype(np.uint64)]), axis=1, return_index=True)
-            columns = [bucket[once].view(np.int64), docs[once], place[once].astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "doc_id", "place"])
+            once = new.copy()
+            once[1:] |= text[order[1:]] != text[order[:-1]]
+            first = order[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+            order, first, new = order[once], first[once], new[once]
+            deal = np.where(new, bucket[order], mix(bucket[order] + text[order].astype(np.uint64))).view(np.int64)
+            columns = [deal, docs[order], place[order].astype(np.int32)]
+            leaders = [pa.array(docs[first], mask=new), pa.array(place[first].astype(np.int32), mask=new)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *leaders], names=BAND_COLUMNS)
 
 
 def _stars_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a bucket's first paragraph with each other one, from rows in order of bucket."""
+    """Pairs of a bucket's first paragraph with each other one, from rows in order of ``deal``."""
+    names = ["doc_a", "place_a", "doc_b", "place_b"]
     first = np.zeros((3, 1), dtype=np.int64)
     started = False
     for batch in batches:
-        rows = np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])
+        paired = batch.column("first_doc").is_valid()
+        pairs = batch.filter(paired)
+        pairs = pairs.filter(pc.not_equal(pairs.column("first_doc"), pairs.column("doc_id")))
+        yield pa.RecordBatch.from_arrays([pairs.column(c) for c in ("first_doc", "first_place", "doc_id", "place")], names=names)
+        rows = np.stack([c.to_numpy().astype(np.int64) for c in batch.filter(pc.invert(paired)).columns[:3]])
         rows = np.hstack([first, rows]) if started else rows
+        if not rows.shape[1]:
+            continue
         new = np.ones(rows.shape[1], dtype=bool)
         new[1:] = rows[0, 1:] != rows[0, :-1]
         leader = rows[:, np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
         other = leader[1] != rows[1]
         pairs = [leader[1, other], leader[2, other].astype(np.int32), rows[1, other], rows[2, other].astype(np.int32)]
         first, started = leader[:, -1:], True
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs], names=["doc_a", "place_a", "doc_b", "place_b"])
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs], names=names)
 
 
 def _sets_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,8 +144,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     rows without one are left out. An empty table gives an empty one.
     """
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    bands = docs.mapInArrow(_bands_task, "bucket long, doc_id long, place int")
-    ordered = bands.repartition("bucket").sortWithinPartitions("bucket", "doc_id", "place")
+    bands = docs.mapInArrow(_bands_task, "deal long, doc_id long, place int, first_doc long, first_place int")
+    ordered = bands.repartition("deal").sortWithinPartitions("deal", "doc_id", "place")
     pair = "doc_a long, place_a int, doc_b long, place_b int"
     pairs, _ = save(ordered.mapInArrow(_stars_task, pair).distinct(), "passage-pairs")
 
