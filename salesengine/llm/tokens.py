@@ -10,7 +10,8 @@ import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 CACHED_WORDS = 1_500_000
-_PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,]?)").fullmatch
+_PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+").fullmatch
+_STOPS = (".", ",")
 _PROBES = ("The  Größe, of\nit's a b.c 1234 idiot. x", "plain", "words,", "élan.", "überall")
 
 
@@ -33,14 +34,14 @@ class _WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        lower = word.lower()
-        if self.plain and (parts := _PLAIN_WORD(lower)):
-            if parts[2]:
-                ids = self[parts[1]] + self[parts[2]]
-            elif lower != word:
-                ids = self[lower]
-            else:
-                ids = b"".join([self.packed[t.id] for t in self.model.tokenize(word.translate(self.letters))])
+        if not self.plain:
+            ids = self.full(word)
+        elif word.isascii() and word.isalpha() and word.islower():
+            ids = b"".join([self.packed[t.id] for t in self.model.tokenize(word)])
+        elif word[-1:] in _STOPS and _PLAIN_WORD(word, 0, len(word) - 1):
+            ids = self[word[:-1]] + self[word[-1]]
+        elif _PLAIN_WORD(word):
+            ids = b"".join([self.packed[t.id] for t in self.model.tokenize(word.translate(self.letters))])
         else:
             ids = self.full(word)
         self[word] = ids
@@ -71,6 +72,8 @@ class Encoder:
             return b""
         if not self.by_word:
             return self.words.full(text)
+        if "<|" not in text:  # special tokens are told apart by case; for all else it makes no difference
+            text = text.encode().lower().decode()
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 

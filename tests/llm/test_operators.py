@@ -27,7 +27,7 @@ from salesengine.llm import (
 )
 from salesengine.llm.components import components
 from salesengine.llm.cuckoo import CuckooFilter
-from salesengine.llm.tokens import default_tokenizer
+from salesengine.llm.tokens import default_tokenizer, encoder
 from salesengine.session import fresh_dir
 
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -103,6 +103,14 @@ def test_token_shards_restore_ids_in_order(spark, docs, rows):
     assert ends == {i for i, x in enumerate(itertools.chain(*ids)) if x == 1}
 
 
+def test_words_have_the_ids_of_their_text():
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    odd = "Á É ÀB. <|ENDOFTEXT|> <|endoftext|> Straße. STRASSE, ΟΔΟΣ K İx a.B.C ... x.. ., . \n\n IT'S don't 12AB ñ. Ñ."
+    for one in (odd, "<|EndOfText|>", "É. é, Él.", " .", "."):
+        ids = tokenizer.encode(one, add_special_tokens=False).ids
+        assert np.frombuffer(encoder(default_tokenizer()).encode(one), "<u4").tolist() == ids
+
+
 def test_wavelet_matrix():
     ids = np.random.default_rng(0).integers(0, 300, 1000)
     matrix = token_shards.WaveletMatrix.of(ids)
