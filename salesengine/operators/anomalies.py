@@ -65,8 +65,13 @@ def check_contamination(value: float) -> float:
     return float(value)
 
 
-def _grow(features: tuple[str, ...], max_depth: int, seed: int):
+def _max_depth(sample: int) -> int:
+    return max(1, math.ceil(math.log2(sample))) if sample > 1 else 0
+
+
+def _grow(features: tuple[str, ...], seed: int):
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+        max_depth = _max_depth(len(pdf))
         tree = int(pdf["tree"].iloc[0])
         rng = np.random.default_rng([seed, tree])
         x = pdf[list(features)].to_numpy(dtype="float64")
@@ -95,6 +100,35 @@ def _grow(features: tuple[str, ...], max_depth: int, seed: int):
     return grow
 
 
+def _trees(nodes: pd.DataFrame) -> list[tuple[np.ndarray, ...]]:
+    """Each tree's nodes as arrays: feature, threshold, left, right, path length of a day that ends there."""
+    return [
+        (
+            t["feature"].to_numpy(),
+            t["threshold"].to_numpy(),
+            t["left"].to_numpy(),
+            t["right"].to_numpy(),
+            t["depth"].to_numpy() + average_path_length(t["size"].to_numpy()),
+        )
+        for _, t in nodes.sort_values(["tree", "node"]).groupby("tree")
+    ]
+
+
+def _scores(x: np.ndarray, trees: list[tuple[np.ndarray, ...]], sample: int) -> np.ndarray:
+    usual = float(average_path_length([sample])[0])
+    if usual <= 0:
+        return np.full(len(x), -1.0)
+    total, rows = np.zeros(len(x)), np.arange(len(x))
+    for feature, threshold, left, right, path in trees:
+        node = np.zeros(len(x), dtype=np.int64)
+        for _ in range(_max_depth(sample)):
+            inner = feature[node] >= 0
+            below = x[rows, np.where(inner, feature[node], 0)] < threshold[node]
+            node = np.where(inner, np.where(below, left[node], right[node]), node)
+        total += path[node]
+    return -np.power(2.0, -(total / len(trees)) / usual)
+
+
 def isolation_forest_scores(
     days: DataFrame,
     features: tuple[str, ...] = FEATURES,
@@ -109,55 +143,51 @@ def isolation_forest_scores(
     if n == 0:
         return days.withColumn("anomaly_score", F.lit(None).cast("double"))
     s = min(sample_size, n)
-    max_depth = max(1, math.ceil(math.log2(s))) if s > 1 else 0
     feats = days.select(key, *[F.col(c).cast("double").alias(c) for c in features])
     draws = feats.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
     draws = draws.withColumn("h", F.xxhash64(F.lit(seed), F.col("tree"), F.col(key)))
     pick = Window.partitionBy("tree").orderBy("h", key)
     sample = draws.withColumn("r", F.row_number().over(pick)).where(F.col("r") <= s).drop("r", "h")
-    nodes = sample.groupBy("tree").applyInPandas(_grow(tuple(features), max_depth, seed), NODE_SCHEMA)
-    forest = nodes.toPandas().sort_values(["tree", "node"])
-    c_s = float(average_path_length([s])[0])
-    tables = []
-    for _, t in forest.groupby("tree"):
-        tables.append(
-            (
-                t["feature"].to_numpy(),
-                t["threshold"].to_numpy(),
-                t["left"].to_numpy(),
-                t["right"].to_numpy(),
-                t["depth"].to_numpy() + average_path_length(t["size"].to_numpy()),
-            )
-        )
-    forest_bc = days.sparkSession.sparkContext.broadcast(tables)
+    nodes = sample.groupBy("tree").applyInPandas(_grow(tuple(features), seed), NODE_SCHEMA)
+    forest_bc = days.sparkSession.sparkContext.broadcast(_trees(nodes.toPandas()))
     out_schema = T.StructType(feats.schema.fields + [T.StructField("anomaly_score", T.DoubleType())])
-    cols = list(features)
 
     def score(batches):
-        trees = forest_bc.value
         for pdf in batches:
-            x = pdf[cols].to_numpy(dtype="float64")
-            total = np.zeros(len(x))
-            rows = np.arange(len(x))
-            for feature, thr, left, right, leaf_h in trees:
-                node = np.zeros(len(x), dtype=np.int64)
-                for _ in range(max_depth + 1):
-                    f = feature[node]
-                    inner = f >= 0
-                    if not inner.any():
-                        break
-                    val = x[rows, np.where(inner, f, 0)]
-                    nxt = np.where(val < thr[node], left[node], right[node])
-                    node = np.where(inner, nxt, node)
-                total += leaf_h[node]
-            pdf = pdf.copy()
-            pdf["anomaly_score"] = -np.power(2.0, -(total / len(trees)) / c_s) if c_s > 0 else -1.0
-            yield pdf
+            yield pdf.assign(anomaly_score=_scores(pdf[list(features)].to_numpy(dtype="float64"), forest_bc.value, s))
 
     scored = feats.mapInPandas(score, out_schema).select(key, "anomaly_score")
     return days.join(scored, key, "inner")
 
 
+def window_scores(
+    days: DataFrame, window: str, features: tuple[str, ...] = FEATURES, n_trees: int = 100, sample_size: int = 256, seed: int = 42
+) -> DataFrame:
+    """``window``, ``date`` and ``anomaly_score`` of each day within each window, every window with a forest of its own.
+
+    ``days`` has a row for each window and day in it, so a window is never longer than the calendar. The scores are
+    those of ``isolation_forest_scores`` for the window's days alone.
+    """
+    feats = days.select(window, "date", *[F.col(c).cast("double").alias(c) for c in features])
+    draws = feats.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
+    pick = Window.partitionBy(window, "tree").orderBy(F.xxhash64(F.lit(seed), F.col("tree"), F.col("date")), "date")
+    sample = draws.withColumn("r", F.row_number().over(pick)).where(F.col("r") <= sample_size).drop("r")
+    grow, of_window = _grow(tuple(features), seed), feats.schema[window]
+
+    def grow_tree(pdf: pd.DataFrame) -> pd.DataFrame:
+        nodes = grow(pdf)
+        nodes.insert(0, window, pdf[window].iloc[0])
+        return nodes
+
+    def score(pdf: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+        x = pdf[list(features)].to_numpy(dtype="float64")
+        return pdf[[window, "date"]].assign(anomaly_score=_scores(x, _trees(nodes), min(sample_size, len(x))))
+
+    nodes = sample.groupBy(window, "tree").applyInPandas(grow_tree, T.StructType([of_window, *NODE_SCHEMA.fields]))
+    out = T.StructType([of_window, feats.schema["date"], T.StructField("anomaly_score", T.DoubleType())])
+    return feats.groupBy(window).cogroup(nodes.groupBy(window)).applyInPandas(score, out)
+
+
 def flag_anomalies(scored: DataFrame, contamination: float = 0.05, score: str = "anomaly_score") -> DataFrame:
     """Rows scoring strictly below the interpolated ``contamination`` quantile."""
     contamination = check_contamination(contamination)

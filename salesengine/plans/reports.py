@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesengine.operators import anomalies, customers, metrics, products, segments, timeseries
 from salesengine.operators.filters import filter_lookback
 from salesengine.operators.insights import insight_messages
+from salesengine.session import cut_lineage
 
 
 @dataclass
@@ -176,34 +177,30 @@ def segment_requests_batch(requests: DataFrame, sales: DataFrame, seed: int = 42
 def anomaly_requests_batch(requests: DataFrame, sales: DataFrame, as_of=None, seed: int = 42) -> DataFrame:
     """Flagged days for every valid anomalies request.
 
-    One forest is fitted per distinct lookback window; each sensitivity of that
-    window only moves the threshold. Requests join their (window, sensitivity)
-    result on those two numbers.
+    Each distinct lookback window has a forest of its own, and each sensitivity a threshold among the window's
+    scores. Windows that reach back before the first sale are the same, so there are no more of them than
+    days in the calendar, however many requests there are.
     """
     look = F.coalesce(F.col("lookback_days"), F.lit(90)).cast("int")
     sens = F.coalesce(F.col("sensitivity"), F.lit(0.05)).cast("double")
     wanted = requests.where((F.col("route") == "anomalies") & sens.between(0.01, 0.2) & (look > 0)).select(
         "request_id", look.alias("lookback_days"), sens.alias("sensitivity")
     )
-    combos = {}
-    for r in wanted.select("lookback_days", "sensitivity").distinct().collect():
-        combos.setdefault(r[0], []).append(r[1])
-    results = None
-    if combos:
-        sales = sales.persist()
-    for days, sensitivities in sorted(combos.items()):
-        recent = filter_lookback(sales, days, as_of)
-        scored = anomalies.isolation_forest_scores(timeseries.daily_features(recent), seed=seed).persist()
-        for sv in sorted(sensitivities):
-            flagged = anomalies.flag_anomalies(scored, sv).select(
-                F.lit(days).alias("lookback_days"), F.lit(sv).alias("sensitivity"), "date",
-                F.col("total_amount_sum").alias("total_revenue"),
-                F.col("total_amount_count").alias("transaction_count"), "anomaly_score")
-            results = flagged if results is None else results.unionByName(flagged)
-    if results is None:
-        schema = ("request_id bigint, lookback_days int, sensitivity double, date string, total_revenue double,"
-                  " transaction_count bigint, anomaly_score double")
-        return requests.sparkSession.createDataFrame([], schema)
-    return wanted.join(results, ["lookback_days", "sensitivity"]).select(
+    days = cut_lineage(timeseries.daily_features(sales))
+    span = days.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    first, last = span.select("first").scalar(), span.select("last").scalar()
+    anchor = F.lit(as_of).cast("date") if as_of is not None else last
+    wanted = wanted.withColumn("since", F.greatest(F.date_add(F.date_sub(anchor, F.col("lookback_days")), 1), first))
+    windows = wanted.select("since").distinct().where(F.col("since") <= last)
+    in_window = windows.select("since", F.explode(F.sequence("since", last)).alias("date")).join(days, "date")
+    scored = cut_lineage(anomalies.window_scores(in_window, "since", seed=seed))
+
+    ordered = scored.groupBy("since").agg(F.sort_array(F.collect_list("anomaly_score")).alias("scores"))
+    place = F.col("sensitivity") * (F.size("scores") - 1)
+    low, high = (F.get("scores", f(place).cast("int")) for f in (F.floor, F.ceil))
+    thresholds = wanted.select("since", "sensitivity").distinct().join(ordered, "since").select(
+        "since", "sensitivity", (low + (high - low) * (place - F.floor(place))).alias("threshold"))
+    flagged = scored.join(thresholds, "since").where("anomaly_score < threshold").join(days, "date")
+    return wanted.join(flagged, ["since", "sensitivity"]).select(
         "request_id", "lookback_days", "sensitivity", F.date_format("date", "yyyy-MM-dd").alias("date"),
-        "total_revenue", "transaction_count", "anomaly_score")
+        F.col("total_amount_sum").alias("total_revenue"), F.col("total_amount_count").alias("transaction_count"), "anomaly_score")

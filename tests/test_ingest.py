@@ -205,6 +205,19 @@ def test_request_and_validation_jobs_match_duckdb(spark, case, name):
     assert_same(job(spark, folder(name)), duck(folder(name)), sql, key)
 
 
+def test_metrics_requests_over_undated_sales(spark):
+    schema = "date date, product_id string, customer_id string, total_amount double"
+    sales = spark.createDataFrame([(None, "a", "x", 2.0), (None, "b", "x", 3.0)], schema)
+    day = dt.date(2024, 1, 1)
+    asked = spark.createDataFrame(
+        [(1, "metrics", None, None), (2, "metrics", None, None), (3, "metrics", day, None), (4, "metrics", None, day)],
+        "request_id long, route string, start_date date, end_date date",
+    )
+    got = {r["request_id"]: (r["total_revenue"], r["total_transactions"], r["unique_products"])
+           for r in request_plans.request_metrics_batch(asked, sales).collect()}
+    assert got == {1: (5.0, 2, 2), 2: (5.0, 2, 2), 3: (0.0, 0, 0), 4: (0.0, 0, 0)}
+
+
 def test_imports_are_idempotent(spark, tmp_path):
     lines = spark.read.parquet(os.path.join(folder("sf0.001"), "export_lines.parquet"))
     led, quar = str(tmp_path / "ledger"), str(tmp_path / "quarantine")

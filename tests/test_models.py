@@ -11,6 +11,7 @@ import pytest
 from salesengine import jobs
 from salesengine.functions.quantiles import exact_percentiles
 from salesengine.operators import anomalies, customers, forecast, metrics, products, segments, timeseries
+from salesengine.plans import reports
 
 # A small made-up ledger of eight sale lines with hand-computed answers.
 WORKED = [
@@ -179,6 +180,23 @@ def test_isolation_forest_flags_a_spike(spark):
     assert all(abs(a[d] - b[d]) < 1e-12 for d in a)
 
 
+def test_anomaly_requests_get_the_days_of_their_own_report(spark, sf_small):
+    sales = jobs.sales(spark, sf_small).persist()
+    asked = spark.createDataFrame(
+        [(1, "anomalies", 60, 0.1), (2, "anomalies", 60, 0.02), (3, "anomalies", None, None), (4, "anomalies", 60, 0.1),
+         (5, "anomalies", 100_000, 0.05), (6, "anomalies", 60, 0.5), (7, "metrics", 60, 0.1)],
+        "request_id long, route string, lookback_days int, sensitivity double",
+    )
+    got = {}
+    for r in reports.anomaly_requests_batch(asked, sales).collect():
+        got.setdefault(r["request_id"], {})[r["date"]] = round(r["anomaly_score"], 9)
+    want = {}
+    for ids, days, sensitivity in (((1, 4), 60, 0.1), ((2,), 60, 0.02), ((3,), 90, 0.05), ((5,), 100_000, 0.05)):
+        report = reports.anomaly_report(sales, days, sensitivity).collect()
+        want |= {i: {r["date"]: round(r["anomaly_score"], 9) for r in report} for i in ids}
+    assert got == want and all(want.values())
+
+
 def test_parameter_ranges_are_checked(spark, worked):
     with pytest.raises(ValueError):
         forecast.product_forecast(worked, 5)
