@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from salesengine.functions.columns import col_
+from salesengine.sources.ledger import CURRENT_SALES_SQL
 
 
 def day_of_week(date: str | Column = "date") -> Column:
@@ -23,3 +24,10 @@ def calendar_columns(date: str | Column = "date") -> dict[str, Column]:
         "quarter": F.quarter(d).cast("int"),
         "is_weekend": dow.isin(5, 6),
     }
+
+
+# DuckDB statement of every sale line's calendar columns.
+CALENDAR_FEATURES_SQL = f"""WITH {CURRENT_SALES_SQL}
+SELECT txn_id, date, month(date)::INT AS month, (isodow(date) - 1)::INT AS day_of_week, week(date)::INT AS week_of_year,
+       quarter(date)::INT AS quarter, isodow(date) >= 6 AS is_weekend
+FROM current_sales"""

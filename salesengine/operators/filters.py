@@ -7,6 +7,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesengine.sources.ledger import CURRENT_SALES_SQL
+
+
 def _date(value) -> Column | None:
     if value is None:
         return None
@@ -48,3 +51,11 @@ def filter_lookback(sales: DataFrame, days: int = 90, as_of=None) -> DataFrame:
 def filter_product(sales: DataFrame, product_id: str) -> DataFrame:
     """Rows of one product, matched exactly as stored."""
     return sales.where(F.col("product_id") == F.lit(product_id))
+
+
+# DuckDB statements of the default filters over the ``transactions`` view.
+FILTER_LOOKBACK_SQL = f"""WITH {CURRENT_SALES_SQL}
+SELECT * FROM current_sales WHERE date > (SELECT max(date) FROM current_sales) - 90"""
+
+FILTER_PRODUCT_SQL = f"""WITH {CURRENT_SALES_SQL}
+SELECT * FROM current_sales WHERE product_id = 'SKU-000001'"""

@@ -80,21 +80,20 @@ def insight_messages(
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
     parts = [
         _rule(growth, 1, g < 0, F.concat(
-            F.lit(f"{WARNING} Revenue fell "), fmt1(F.abs(g)),
-            F.lit("% over the last 30 days; consider promotional campaigns."))),
+            F.lit(f"{WARNING} Revenue is "), fmt1(F.abs(g)),
+            F.lit("% lower than in the 30 days before. A limited offer could bring buyers back."))),
         _rule(growth, 2, g > 20, F.concat(
-            F.lit(f"{ROCKET} Strong growth: revenue rose "), fmt1(g), F.lit("% over the last 30 days."))),
+            F.lit(f"{ROCKET} Revenue is "), fmt1(g), F.lit("% higher than in the 30 days before."))),
         _rule(at_risk, 3, F.col("alert"), F.concat(
             F.lit(f"{WARNING} "), F.col("at_risk_customers").cast("string"), F.lit(" customers ("),
-            fmt1("at_risk_pct"), F.lit("%) look at risk; plan a win-back campaign."))),
+            fmt1("at_risk_pct"), F.lit("%) have stopped coming. Write to them before they are gone for good."))),
         _rule(performers, 4, F.lit(True), F.concat(
-            F.lit(f"{BULB} Prioritise inventory for the top sellers: "), F.col("products"))),
+            F.lit(f"{BULB} These products earn the most, so never run out of them: "), F.col("products"))),
         _rule(peaks, 5, F.col("peak_day").isNotNull(), F.concat(
-            F.lit(f"{CHART} "), F.element_at(names, F.col("peak_day") + 1),
-            F.lit(" brings the highest average sale; schedule enough staff."))),
+            F.lit(f"{CHART} The average sale is largest on "), F.element_at(names, F.col("peak_day") + 1),
+            F.lit("s. Have enough staff in the shop."))),
         _rule(anomaly_count, 6, F.col("anomalies") > 0, F.concat(
-            F.lit(f"{SEARCH} "), F.col("anomalies").cast("string"),
-            F.lit(" unusual sales patterns found; review them for opportunities."))),
+            F.lit(f"{SEARCH} Sales were far from normal on "), F.col("anomalies").cast("string"), F.lit(" dates. Find out why."))),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -10,7 +10,8 @@ import pytest
 
 from salesengine import jobs
 from salesengine.functions.quantiles import exact_percentiles
-from salesengine.operators import anomalies, customers, forecast, metrics, products, segments, timeseries
+from salesengine.operators import anomalies, customers, filters, forecast, metrics, products, segments, timeseries
+from salesengine.operators.insights import insight_messages
 from salesengine.plans import reports
 
 # A small made-up ledger of eight sale lines with hand-computed answers.
@@ -197,6 +198,36 @@ def test_anomaly_requests_get_the_days_of_their_own_report(spark, sf_small):
     assert got == want and all(want.values())
 
 
+def test_date_range_bounds_are_inclusive(worked):
+    def kept(start=None, end=None):
+        return sorted(r["txn_id"] for r in filters.filter_date_range(worked, start, end).collect())
+
+    assert kept("2024-01-02", "2024-01-06") == [3, 4, 5] and kept(end="2024-01-01") == [1, 2]
+    assert kept("2024-01-10") == [6, 7, 8] and kept("2024-01-10", "2024-01-01") == [] and len(kept()) == 8
+
+
+@pytest.mark.parametrize(
+    ("growth", "alert", "anomalies_found", "want"),
+    [
+        (-12.34, True, 3, {1: ("revenue", "high", True), 3: ("customer", "high", True), 4: ("product", "medium", True),
+                           5: ("operational", "medium", True), 6: ("general", "medium", False)}),
+        (20.5, False, 0, {2: ("revenue", "low", False), 4: ("product", "medium", True), 5: ("operational", "medium", True)}),
+        (None, False, 0, {4: ("product", "medium", True), 5: ("operational", "medium", True)}),
+    ],
+)
+def test_every_insight_rule_fires_when_it_should(spark, growth, alert, anomalies_found, want):
+    found = insight_messages(
+        spark.createDataFrame([(growth,)], "revenue_growth_30d double"),
+        spark.createDataFrame([(7, 31.0, alert)], "at_risk_customers long, at_risk_pct double, alert boolean"),
+        spark.createDataFrame([("P1, P2",)], "products string"),
+        spark.createDataFrame([(5,)], "peak_day int"),
+        spark.createDataFrame([(anomalies_found,)], "anomalies long"),
+    ).collect()
+    assert {r["rank"]: (r["insight_type"], r["priority"], r["action_required"]) for r in found} == want
+    text = {r["rank"]: r["message"] for r in found}
+    assert "P1, P2" in text[4] and "Saturday" in text[5] and (growth != -12.34 or "12.3%" in text[1])
+
+
 def test_parameter_ranges_are_checked(spark, worked):
     with pytest.raises(ValueError):
         forecast.product_forecast(worked, 5)

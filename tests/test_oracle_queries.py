@@ -7,11 +7,16 @@ import os
 import pytest
 
 from salesengine import jobs
-from salesengine.operators import customers, forecast, metrics, products, timeseries
+from salesengine.functions import calendar
+from salesengine.operators import customers, filters, forecast, metrics, products, timeseries
 from salesengine.sources import ledger
 from tests.compare import assert_same, duck
 
 CASES = {
+    "calendar_features": (jobs.calendar_features, calendar.CALENDAR_FEATURES_SQL, ["txn_id"]),
+    "filter_date_range": (jobs.filter_date_range, ledger.PREPARE_SALES_SQL, ["txn_id"]),
+    "filter_lookback": (jobs.filter_lookback, filters.FILTER_LOOKBACK_SQL, ["txn_id"]),
+    "filter_product": (jobs.filter_product, filters.FILTER_PRODUCT_SQL, ["txn_id"]),
     "prepare_sales": (jobs.prepare_sales, ledger.PREPARE_SALES_SQL, ["txn_id"]),
     "key_metrics": (jobs.key_metrics, metrics.KEY_METRICS_SQL, None),
     "revenue_growth_30d": (jobs.revenue_growth_30d, metrics.REVENUE_GROWTH_30D_SQL, None),
@@ -46,3 +51,16 @@ def test_query_matches_duckdb(spark, name, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     job, sql, key = CASES[name]
     assert_same(job(spark, data_dir), duck(data_dir), sql, key)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_metrics_report_matches_duckdb(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(jobs.metrics_report(spark, data_dir).drop("report_time"), duck(data_dir), metrics.METRICS_REPORT_SQL)
+
+
+def test_daily_customer_estimates_are_close(spark, sf_mid):
+    exact = {r["date"]: r["customer_id_nunique"] for r in jobs.daily_features(spark, sf_mid).collect()}
+    estimates = {r["date"]: r["customers_estimate"] for r in jobs.approx_unique_customers_daily(spark, sf_mid).collect()}
+    assert exact.keys() == estimates.keys()
+    assert all(abs(estimates[d] - n) <= max(2, 0.05 * n) for d, n in exact.items())
