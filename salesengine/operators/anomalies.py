@@ -12,10 +12,11 @@ each grown on ``min(256, days)`` days drawn without replacement, to depth
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +34,8 @@ FEATURES = (
     "customer_id_nunique",
 )
 EULER_GAMMA = 0.5772156649
+# the functions below travel to the executors, which need no copy of this package for them
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DESCRIPTION = "Unusual sales pattern detected"
 
 NODE_SCHEMA = T.StructType(
