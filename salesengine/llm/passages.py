@@ -1,15 +1,20 @@
 """Passages that documents share, found wherever they stand in a text.
 
-Every text is cut into paragraphs of ``PARAGRAPH`` words. They begin where the words themselves say so: at the
-smallest hash among ``REACH`` neighbours. A passage therefore has the same paragraphs in every document, and
-one of more than ``PARAGRAPH + REACH`` words holds at least one. Paragraphs that agree on a MinHash
-band are joined with the first of them, the pair is checked on its whole shingle sets, and of each
-connected group all but the first are removed.
+Documents share a passage if ``RUN`` words in a row are the same. That also finds passages that are merely
+alike: a word changed, added or left out costs two texts at least 9 shingles of 5 words, so where the sets of
+shingles have a Jaccard similarity of 0.8, at least 36 common ones stand beside each such change, and 18 of
+them, or ``RUN`` words, in a row.
+
+Every run of ``RUN`` words belongs to the smallest hash among its shingles. Neighbouring runs mostly have the same one,
+and together they are a piece. Equal pieces are put together by their hash, and pieces that
+differ at an end by the runs that they still have in common. No two texts are compared with each other, so a
+passage that most documents hold costs no more than others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,152 +27,106 @@ from salesengine.llm.components import components
 from salesengine.llm.words import Words, chunks, hash_words, mix, text_bytes
 from salesengine.session import save
 
-PARAGRAPH = 25
-REACH = 22
+RUN = 22
 SHINGLE = 5
-BANDS, ROWS = 4, 2
-PERCENT = 80
-BAND_COLUMNS = ["deal", "doc_id", "place", "first_doc", "first_place"]
 
-_FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-_WEIGHTS = mix(np.arange(101, 101 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
+_WEIGHTS = mix(np.arange(101, 101 + RUN, dtype=np.uint64)) | np.uint64(1)
 
 
-def _shingles(words: Words) -> np.ndarray:
-    """A hash of ``SHINGLE`` words for every place, also across texts."""
-    n = len(words.hashes) - SHINGLE + 1
-    return mix(sum(words.hashes[i : n + i] * _WEIGHTS[i] for i in range(SHINGLE)))
+def _hashes(words: Words, size: int) -> np.ndarray:
+    """A hash of ``size`` words for every place, also across texts."""
+    n = len(words.hashes) - size + 1
+    return mix(sum(words.hashes[i : n + i] * _WEIGHTS[i] for i in range(size)))
 
 
-def _begins(hashes: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Where paragraphs begin, and in which text."""
-    if len(hashes) < PARAGRAPH - SHINGLE + 1 or len(hashes) < REACH:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    begins = np.unique(sliding_window_view(hashes, REACH).argmin(axis=1) + np.arange(len(hashes) - REACH + 1))
-    text = np.searchsorted(words.first, begins, side="right") - 1
-    inside = begins + PARAGRAPH <= words.first[text + 1]
-    return begins[inside], text[inside]
+class Pieces(NamedTuple):
+    """Pieces of many texts: ``first[i]`` to ``first[i + 1]`` are the runs of piece i."""
 
+    pieces: np.ndarray
+    anchors: np.ndarray  # the smallest shingle of each
+    text: np.ndarray
+    place: np.ndarray
+    runs: np.ndarray
+    first: np.ndarray
 
-def _bands_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Paragraphs to be dealt out by bucket.
 
-    Of those that meet in a bucket here already, only the first goes there. The others name it as their
-    partner and are dealt out evenly, so a passage that most documents share doesn't fill one task.
-    """
+def _pieces(texts: pa.Array) -> Pieces | None:
+    words = hash_words(*text_bytes(texts))
+    if len(words.hashes) < RUN:
+        return None
+    shingles, runs = _hashes(words, SHINGLE), _hashes(words, RUN)
+    anchors = sliding_window_view(shingles, RUN - SHINGLE + 1).argmin(axis=1) + np.arange(len(runs))
+    text = np.searchsorted(words.first, np.arange(len(runs)), side="right") - 1
+    inside = np.arange(len(runs)) + RUN <= words.first[text + 1]
+    runs, anchors, text = runs[inside], anchors[inside], text[inside]
+    if not len(runs):
+        return None
+    first = np.flatnonzero(np.diff(anchors, prepend=-1))
+    anchors, text = anchors[first], text[first]
+    pieces = mix(np.add.reduceat(mix(runs), first))
+    return Pieces(pieces, shingles[anchors], text, anchors - words.first[text], runs, np.append(first, len(runs)))
+
+
+def _pieces_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(iter(batches), "text"):
-        words = hash_words(*text_bytes(batch.column("text")))
-        if len(words.hashes) < PARAGRAPH:
-            continue
-        hashes = _shingles(words)
-        begins, text = _begins(hashes, words)
-        own = hashes[begins[:, None] + np.arange(PARAGRAPH - SHINGLE + 1)]
-        samples = [(own * factor).min(axis=1) if len(own) else np.zeros(0, np.uint64) for factor in _FACTORS]
-        place = begins - words.first[text]
-        docs = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[text]
-        for band in range(BANDS):
-            bucket = mix(sum(samples[band * ROWS + k] * _WEIGHTS[k] for k in range(ROWS)) + np.uint64(band))
-            order = np.lexsort((text, bucket))
-            new = np.ones(len(order), dtype=bool)
-            new[1:] = bucket[order[1:]] != bucket[order[:-1]]
-            # a text that repeats itself meets other texts once
-            once = new.copy()
-            once[1:] |= text[order[1:]] != text[order[:-1]]
-            first = order[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
-            order, first, new = order[once], first[once], new[once]
-            deal = np.where(new, bucket[order], mix(bucket[order] + text[order].astype(np.uint64))).view(np.int64)
-            columns = [deal, docs[order], place[order].astype(np.int32)]
-            leaders = [pa.array(docs[first], mask=new), pa.array(place[first].astype(np.int32), mask=new)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *leaders], names=BAND_COLUMNS)
-
-
-def _stars_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a bucket's first paragraph with each other one, from rows in order of ``deal``."""
-    names = ["doc_a", "place_a", "doc_b", "place_b"]
-    first = np.zeros((3, 1), dtype=np.int64)
-    started = False
-    for batch in batches:
-        paired = batch.column("first_doc").is_valid()
-        pairs = batch.filter(paired)
-        pairs = pairs.filter(pc.not_equal(pairs.column("first_doc"), pairs.column("doc_id")))
-        yield pa.RecordBatch.from_arrays([pairs.column(c) for c in ("first_doc", "first_place", "doc_id", "place")], names=names)
-        rows = np.stack([c.to_numpy().astype(np.int64) for c in batch.filter(pc.invert(paired)).columns[:3]])
-        rows = np.hstack([first, rows]) if started else rows
-        if not rows.shape[1]:
-            continue
-        new = np.ones(rows.shape[1], dtype=bool)
-        new[1:] = rows[0, 1:] != rows[0, :-1]
-        leader = rows[:, np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
-        other = leader[1] != rows[1]
-        pairs = [leader[1, other], leader[2, other].astype(np.int32), rows[1, other], rows[2, other].astype(np.int32)]
-        first, started = leader[:, -1:], True
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs], names=names)
-
-
-def _sets_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if found := _pieces(batch.column("text")):
+            docs = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[found.text]
+            columns = [found.pieces.view(np.int64), found.anchors.view(np.int64), docs, found.place.astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["piece", "anchor", "doc_id", "place"])
+
+
+def _runs_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of the pieces at each text's ``places``."""
     for batch in chunks(iter(batches), "text"):
-        words = hash_words(*text_bytes(batch.column("text")))
-        hashes = _shingles(words) if len(words.hashes) >= PARAGRAPH else np.zeros(0, np.uint64)
-        out: list[tuple[int, int, bytes]] = []
-        for i, (doc_id, places) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("places").to_pylist(), strict=True)):
-            for place in places:
-                at = words.first[i] + place
-                if at + PARAGRAPH <= words.first[i + 1]:
-                    out.append((doc_id, place, np.unique(hashes[at : at + PARAGRAPH - SHINGLE + 1]).tobytes()))
-        if out:
-            ids, places, sets = zip(*out, strict=True)
-            arrays = [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(sets, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "place", "set"])
-
-
-def _similar_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        similar = []
-        for one, other in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist(), strict=True):
-            if one != other:
-                one, other = (np.frombuffer(x, dtype=np.uint64) for x in (one, other))
-                common = len(np.intersect1d(one, other, assume_unique=True))
-                similar.append(100 * common >= PERCENT * (len(one) + len(other) - common))
-            else:
-                similar.append(True)
-        yield batch.select(["doc_a", "place_a", "doc_b", "place_b"]).filter(pa.array(similar, pa.bool_()))
+        if found := _pieces(batch.column("text")):
+            places = batch.column("places")
+            wanted = pc.list_parent_indices(places).to_numpy().astype(np.int64) << 32 | pc.list_flatten(places).to_numpy()
+            counts = np.diff(found.first) * np.isin(found.text << 32 | found.place, wanted)
+            runs = found.runs[np.repeat(counts > 0, np.diff(found.first))]
+            columns = [np.repeat(found.pieces, counts).view(np.int64), runs.view(np.int64)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["piece", "run"])
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
-    """Paragraphs of ``docs`` (doc_id, text) that other documents have too.
+    """Pieces of ``docs`` (doc_id, text) that other documents have too.
 
-    Returns ``doc_id``, ``place`` (the paragraph's first word, from 0), ``first_doc`` (the smallest doc_id of its
-    group) and ``removed``: whether it is not the group's first one. Paragraphs are alike if the Jaccard
-    similarity of their shingles is at least ``PERCENT`` / 100. Words stand between blanks, in either ASCII case.
+    Returns ``doc_id``, ``place`` (a word of the piece, from 0, that begins its smallest shingle), ``first_doc`` (the
+    smallest doc_id of its group) and ``removed``: whether it is not the group's first one. A group holds every
+    place where a document has the piece, also several in one document. Pieces are in one group if they have ``RUN``
+    words in a row in common, or are linked by others that do. Words stand between blanks, in either ASCII case.
 
-    Null, empty and short texts have no paragraphs. Rows that share a doc_id are not compared with each other;
-    rows without one are left out. An empty table gives an empty one.
+    Null, empty and short texts have no pieces. Rows that share a doc_id are one document, and what only one
+    document repeats is not shared; rows without a doc_id are left out. An empty table gives an empty one.
     """
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    bands = docs.mapInArrow(_bands_task, "deal long, doc_id long, place int, first_doc long, first_place int")
-    ordered = bands.repartition("deal").sortWithinPartitions("deal", "doc_id", "place")
-    pair = "doc_a long, place_a int, doc_b long, place_b int"
-    pairs, _ = save(ordered.mapInArrow(_stars_task, pair).distinct(), "passage-pairs")
-
-    ends = pairs.select(F.explode(F.array(*(F.struct(F.col(f"doc_{x}").alias("doc"), F.col(f"place_{x}").alias("place")) for x in "ab"))).alias("p"))
-    needed = ends.groupBy(F.col("p.doc").alias("doc_id")).agg(F.collect_set("p.place").alias("places"))
-    sets, _ = save(docs.join(needed, "doc_id").mapInArrow(_sets_task, "doc_id long, place int, set binary"), "passage-sets")
-    both = pairs.join(sets.toDF("doc_b", "place_b", "set_b"), ["doc_b", "place_b"]).join(sets.toDF("doc_a", "place_a", "set_a"), ["doc_a", "place_a"])
-    links = both.select("doc_a", "place_a", "doc_b", "place_b", "set_a", "set_b").mapInArrow(_similar_task, pair)
-    links = links.select(*(F.struct(F.col(f"doc_{x}").alias("doc_id"), F.col(f"place_{x}").alias("place")).alias(x) for x in "ab"))
-    links, _ = save(links.select("a", "b", F.xxhash64("a").alias("node_a"), F.xxhash64("b").alias("node_b")), "passage-links")
-
-    groups = components(links.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
-    nodes = links.select("node_a", "a").union(links.select("node_b", "b")).toDF("node", "at").distinct()
-    placed, _ = save(nodes.join(groups, "node").select("at", "component"), "passage-groups")
-    first = placed.groupBy("component").agg(F.min("at").alias("first"))
-    return placed.join(first, "component").select(
-        "at.doc_id", "at.place", F.col("first.doc_id").alias("first_doc"), (F.col("at") != F.col("first")).alias("removed")
-    )
+    found = docs.mapInArrow(_pieces_task, "piece long, anchor long, doc_id long, place int")
+    ends = [f(c).alias(f"{f.__name__}_{c}") for c in ("doc_id", "piece") for f in (F.min, F.max)]
+    anchors = found.groupBy("anchor").agg(*ends).where("min_doc_id < max_doc_id")
+    anchors, _ = save(anchors.select("anchor", (F.col("min_piece") != F.col("max_piece")).alias("forked")), "passage-anchors")
+    pieces, _ = save(found.join(anchors, "anchor").select("piece", "doc_id", "place", "forked"), "passage-pieces")
+
+    # equal runs have the same smallest shingle, so only pieces that differ around one need a look at their runs
+    forked = pieces.where("forked").groupBy("piece").agg(F.min(F.struct("doc_id", "place")).alias("at"))
+    needed = forked.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list("at.place").alias("places"))
+    runs = docs.join(needed, "doc_id").select("text", "places").mapInArrow(_runs_task, "piece long, run long")
+    runs, _ = save(runs.distinct(), "passage-runs")
+    least = runs.groupBy("run").agg(F.min("piece").alias("least"), F.max("piece").alias("most")).where("least <> most")
+    groups = components(runs.join(least, "run").select(F.col("piece").alias("a"), F.col("least").alias("b")))
+
+    held = pieces.groupBy("piece").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    held = held.join(groups, F.col("piece") == F.col("node"), "left").withColumn("group", F.coalesce("component", "piece"))
+    held, _ = save(held.select("piece", "group", "first_doc", "last_doc"), "passage-groups")
+    shared = held.groupBy("group").agg(F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc"))
+    shared = held.select("piece", "group").join(shared.where("first_doc < last_doc"), "group")
+    placed = pieces.select("piece", "doc_id", "place").join(shared, "piece")
+    placed, _ = save(placed.select("group", "doc_id", "place", "first_doc").distinct(), "shared-passages")
+    first = placed.where("doc_id = first_doc").groupBy("group").agg(F.min("place").alias("first_place"))
+    removed = (F.col("doc_id") != F.col("first_doc")) | (F.col("place") != F.col("first_place"))
+    return placed.join(first, "group").select("doc_id", "place", "first_doc", removed.alias("removed"))
 
 
 def documents_with_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document that shares passages with others: how many paragraphs, how many of them go, and whose they repeat."""
+    """Every document that shares passages with others: how many pieces, how many of them go, and whose they repeat."""
     shared = shared_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))
     return shared.groupBy("doc_id").agg(
         F.count("*").alias("n_shared"),

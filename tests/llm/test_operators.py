@@ -151,6 +151,17 @@ def test_shared_passages_are_found_inside_other_text(docs):
     assert {(r["doc_id"], r["first_doc"], r["removed"]) for r in found} == {(4, 4, False), (5, 4, True)}
 
 
+def test_every_version_of_a_passage_is_shared(spark):
+    """Made-up passages that differ in one word, each in two documents."""
+    common = text(99, 25).split()
+    made = []
+    for version in range(100):
+        passage = " ".join([*common[:12], f"version{version}", *common[13:]])
+        made += [(i, f"{text(1000 + i, 30)} {passage} {text(2000 + i, 30)}") for i in (version, version + 100)]
+    found = passages.shared_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["first_doc"]) for r in found} == {(i, i % 100) for i in range(200)}
+
+
 def test_benchmark_passages_are_cut(spark):
     docs = spark.createDataFrame(
         [(1, "The one, two. Three four five x"), (2, "a b two three c"), (3, None), (4, "")], "doc_id long, text string"
