@@ -162,6 +162,15 @@ def test_every_version_of_a_passage_is_shared(spark):
     assert {(r["doc_id"], r["first_doc"]) for r in found} == {(i, i % 100) for i in range(200)}
 
 
+def test_every_place_of_a_shared_passage_counts(spark):
+    passage = text(99, 60)
+    made = [(1, f"{text(1, 40)} {passage} {text(2, 40)}"), (2, f"{passage} {text(3, 40)} {passage}"), (3, f"{text(4, 60)} " * 2)]
+    found = passages.shared_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    places = {i: sorted(r["place"] for r in found if r["doc_id"] == i) for i in (1, 2, 3)}
+    assert {p - 40 for p in places[1]} <= set(places[2]) and {p + 60 for p in places[1]} <= set(places[2]) and not places[3]
+    assert all(r["removed"] == (r["doc_id"] == 2) for r in found)
+
+
 def test_benchmark_passages_are_cut(spark):
     docs = spark.createDataFrame(
         [(1, "The one, two. Three four five x"), (2, "a b two three c"), (3, None), (4, "")], "doc_id long, text string"
