@@ -171,6 +171,16 @@ def test_every_place_of_a_shared_passage_counts(spark):
     assert all(r["removed"] == (r["doc_id"] == 2) for r in found)
 
 
+def test_passages_with_a_changed_word_are_shared(spark):
+    made = []
+    for i in range(40):
+        words = text(i, 55).split()
+        made.append((i, f"{text(1000 + i, 30)} {' '.join(words)} {text(2000 + i, 30)}"))
+        made.append((i + 40, f"{text(3000 + i, 30)} {' '.join([*words[:27], 'changed', *words[28:]])} {text(4000 + i, 30)}"))
+    found = passages.shared_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["first_doc"]) for r in found} == {(i, i % 40) for i in range(80)}
+
+
 def test_benchmark_passages_are_cut(spark):
     docs = spark.createDataFrame(
         [(1, "The one, two. Three four five x"), (2, "a b two three c"), (3, None), (4, "")], "doc_id long, text string"
