@@ -48,6 +48,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def query_of(url: Column) -> Column:
+    """The query string with its question mark; empty if there is none."""
+    return F.coalesce(F.regexp_extract(url, r"^[^?#]*(\?[^#]*)", 1), F.lit(""))
+
+
 def matched_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """The longest rule that fits, as a struct of ``rule`` and ``verdict``; null if none does.
 
@@ -61,9 +66,12 @@ def matched_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return fits
 
 
-def _node(host: Column, path: Column) -> Column:
-    """One id for all spellings of a location: without protocol, query, fragment and closing slash."""
-    return F.xxhash64(host, F.regexp_replace(path, "/+$", ""))
+def _node(host: Column, path: Column, query: Column) -> Column:
+    """One id for all spellings of a location: without protocol, fragment and closing slash.
+
+    The query stays, as many sites tell their pages apart only by it.
+    """
+    return F.xxhash64(host, F.regexp_replace(path, "/+$", ""), F.when(query != "?", query).otherwise(""))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, default: str = "allow") -> DataFrame:
@@ -75,19 +83,22 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, default: str = "
     judged alike. An empty table gives an empty one.
     """
     tags = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_ALIAS_TAG), F.lit(0))
-    targets = F.transform(tags, lambda tag: F.regexp_extract(tag, _TARGET, 1))
-    parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), targets.alias("targets"))
+    targets = F.transform(tags, lambda tag: F.regexp_replace(F.regexp_extract(tag, _TARGET, 1), "(?i)&(amp|#38|#x26);", "&"))
+    url = F.col("url")
+    parsed = pages.select(
+        "page_id", host_of(url).alias("host"), path_of(url).alias("path"), query_of(url).alias("query"), targets.alias("targets")
+    )
     parsed = parsed.withColumn("own", matched_rule(F.col("host"), F.col("path"), rules))
-    parsed = parsed.withColumn("node", F.when(F.col("host") != "", _node(F.col("host"), F.col("path"))))
+    parsed = parsed.withColumn("node", F.when(F.col("host") != "", _node(F.col("host"), F.col("path"), F.col("query")))).drop("query")
     parsed, _ = save(parsed, "judged-urls")
 
     named = parsed.where("node is not null").select("node", "host", F.explode("targets").alias("target")).where("target <> ''")
     whole = F.col("target").contains("://")
     host = F.when(whole, host_of(F.col("target"))).otherwise(F.col("host"))
     path = F.when(whole, path_of(F.col("target"))).otherwise(F.regexp_extract("target", "^([^?#]*)", 1))
-    named = named.select("node", host.alias("host"), path.alias("path"))
+    named = named.select("node", host.alias("host"), path.alias("path"), query_of(F.col("target")).alias("query"))
     named = named.withColumn("own", matched_rule(F.col("host"), F.col("path"), rules))
-    named = named.withColumn("alias", _node(F.col("host"), F.col("path")))
+    named = named.withColumn("alias", _node(F.col("host"), F.col("path"), F.col("query")))
 
     groups = components(named.select(F.col("node").alias("a"), F.col("alias").alias("b")))
     judged = parsed.select("node", "own").union(named.select("alias", "own")).where("own is not null and node is not null")

@@ -226,14 +226,27 @@ def test_urls_inherit_from_aliases(spark):
         (4, "http://q.net/", '<meta http-equiv="refresh" content="0; url=/z">'),
         (5, None, "<link rel=canonical href=http://b.com/de/1>"),
         (6, "http://notcom/de/1", None),
+        (7, "http://x.net/a/#q", ""),
     ]
     judged = url_filter.judge_urls(spark.createDataFrame(made, "page_id long, url string, html string")).collect()
     assert {r["page_id"]: (r["host"], r["rule"], r["verdict"]) for r in judged} == {
-        1: ("x.net", None, "block"), 2: ("x.net", None, "block"), 3: ("b.com", "com/de/", "block"),
+        1: ("x.net", None, "block"), 2: ("x.net", None, "allow"), 3: ("b.com", "com/de/", "block"),
         4: ("q.net", None, "allow"), 5: ("", None, "allow"), 6: ("notcom", None, "allow"),
+        7: ("x.net", None, "block"),
     }
 
 
+def test_pages_that_differ_in_the_query_are_judged_apart(spark):
+    made = [
+        (1, "http://x.net/view?id=1&p=2", '<link rel="canonical" href="http://b.com/de/1">'),
+        (2, "http://x.net/view?id=2", ""),
+        (3, "https://x.net/view?id=1&p=2#top", ""),
+        (4, "http://x.net/other", '<link rel="canonical" href="/view?id=1&amp;p=2">'),
+    ]
+    judged = url_filter.judge_urls(spark.createDataFrame(made, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["verdict"] for r in judged} == {1: "block", 2: "allow", 3: "block", 4: "block"}
+
+
 @pytest.mark.parametrize("block", ["177", "1000", "100000"])
 def test_archive_round_trip_with_records_inside_payloads(spark, block):
     fake = "WARC/1.0\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
