@@ -1,11 +1,10 @@
 """Line-level deduplication that can take documents back.
 
 The index is exact: one row for each line key and document that holds it. Keys held by
-enough documents are also kept in cuckoo filters, one or more for each shard of the key
-space. Finding the repeated lines of a set of documents asks the filters first, so only
+enough documents are also kept in cuckoo filters, one for each shard of the key space. Finding the repeated lines of a set of documents asks the filters first, so only
 lines that are very likely repeated meet the exact table. Adding or deleting documents
 changes the table and puts keys into the filters, or takes them out, as their number of
-documents crosses the limit.
+documents crosses the limit. A filter without room for them is built anew from the table.
 """
 
 from __future__ import annotations
@@ -61,15 +60,31 @@ def line_postings(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     return found.mapInArrow(lambda b: _postings_task(b, min_chars), "doc_id long, key_high long, key_low long").distinct()
 
 
-def _changed_filters(key: tuple, held: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
-    filters = [CuckooFilter.from_bytes(x) for x in held["filter"]]
+def _filter_of(keys: np.ndarray) -> CuckooFilter:
+    room = 2 * len(keys)
+    while len((one := CuckooFilter.sized(room)).add(keys)):
+        room *= 2
+    return one
+
+
+def _changed_filter(key: tuple, held: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
+    """A shard's filter after the changes; null if it must be built anew.
+
+    A shard never has several: a key might then be taken out of one that only holds an equal fingerprint.
+    """
     new, old = (changes.loc[changes["added"] == x, "key_high"].to_numpy() for x in (True, False))
-    for one in filters:
-        old, new = one.remove(old), one.add(new)
-    while len(new):  # no room: the shard gets one more filter
-        filters.append(CuckooFilter.sized(2 * len(new)))
-        new = filters[-1].add(new)
-    return pd.DataFrame({"shard": [key[0]] * len(filters), "filter": [x.to_bytes() for x in filters]})
+    one = CuckooFilter.from_bytes(held["filter"].iat[0]) if len(held) == 1 else None
+    if one:
+        one.remove(old)
+        crowded = np.count_nonzero(one.table) + len(new) > 0.9 * one.table.size  # adding to it would take long
+        one = None if crowded or len(one.add(new)) else one
+    elif not len(held):
+        one = _filter_of(new)
+    return pd.DataFrame({"shard": [key[0]], "filter": [one.to_bytes() if one else None]})
+
+
+def _new_filter(key: tuple, references: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"shard": [key[0]], "filter": [_filter_of(references["key_high"].to_numpy()).to_bytes()]})
 
 
 def _maybe_repeated(key: tuple, lines: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
@@ -111,8 +126,14 @@ class LineIndex:
 
     def _with(self, postings: DataFrame, changes: DataFrame) -> LineIndex:
         by_shard = changes.select(self._shard().alias("shard"), "key_high", "added").groupBy("shard")
-        filters = self.filters.groupBy("shard").cogroup(by_shard).applyInPandas(_changed_filters, "shard long, filter binary")
-        return LineIndex(postings, save(filters, "line-filters")[0], self.shards, self.min_docs, self.min_chars)
+        filters = self.filters.groupBy("shard").cogroup(by_shard).applyInPandas(_changed_filter, "shard long, filter binary")
+        filters, _ = save(filters, "line-filters")
+        full = filters.where("filter is null").select("shard")
+        if not full.isEmpty():
+            held = self.references(postings).select(self._shard().alias("shard"), "key_high").join(full, "shard", "left_semi")
+            anew = held.groupBy("shard").applyInPandas(_new_filter, "shard long, filter binary")
+            filters, _ = save(filters.where("filter is not null").union(anew), "line-filters")
+        return LineIndex(postings, filters, self.shards, self.min_docs, self.min_chars)
 
     def _moved_to(self, postings: DataFrame, touched: DataFrame) -> LineIndex:
         """The index over ``postings``, where only keys in ``touched`` have other documents than before."""

@@ -139,6 +139,17 @@ def test_repeated_lines_go_and_come_back(docs, rows):
     assert {r["doc_id"] for r in again.repeated_lines(again.postings).collect()} == {1, 2}
 
 
+def test_line_filters_grow_and_forget(spark):
+    """Made-up lines, each in three documents: many more than the first filters have room for."""
+    few, many = ([(i, "\n".join(f"{LINE} {k}" for k in range(*span))) for i in ids] for ids, span in (((1, 2, 3), (0, 50)), ((4, 5, 6), (50, 4050))))
+    few, many = (spark.createDataFrame(x, "doc_id long, text string") for x in (few, many))
+    index = lines.LineIndex.of(few).add(many)
+    assert index.filters.count() == index.filters.select("shard").distinct().count()
+    assert index.repeated_lines(index.postings).count() == 2 * 4050
+    fewer = index.delete(many.where("doc_id = 4"))
+    assert fewer.repeated_lines(fewer.postings).count() == 2 * 50
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     got = {r["doc_id"]: r for r in near_duplicates.near_duplicate_groups(docs, 4).collect()}
     assert [got[i]["component_id"] for i in (1, 2, 3, 4, 5, 6, 7, 8)] == [1, 1, 1, 4, 5, 6, 7, 8]
