@@ -24,8 +24,6 @@ CELL = 4096
 MAX_CELLS = 1024
 TILE = 1024
 PASSES = 10
-#: How unlikely it is that a linked pair lies further from the border between two cells, in standard deviations.
-BORDER = 4.0
 
 PLACES = "label long, cell int, home boolean, id long, copies long, unit array<double>"
 
@@ -45,14 +43,13 @@ def spherical_kmeans(vectors: np.ndarray, k: int) -> np.ndarray:
 def visited_cells(vectors: np.ndarray, centroids: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's own cell, and which later cells it visits.
 
-    A vector visits a cell if its distance to the plane between both centroids is small enough for a
-    vector of the wanted cosine to lie on the other side. In few dimensions that bound is exact; in many
-    it leaves out turns straight towards the plane that are ``BORDER`` standard deviations from usual.
+    A vector visits a cell if its angle to the plane between both centroids is small enough for a
+    vector of the wanted cosine to lie on the other side, whatever the direction. So no pair is missed.
     """
     products = vectors @ centroids.T
     own = products.argmax(axis=1)
     apart = np.sqrt(np.maximum(2 - 2 * centroids @ centroids.T, 1e-12))
-    turn = math.tan(math.acos(min_cosine)) * min(1.0, BORDER / math.sqrt(max(vectors.shape[1] - 1, 1)))
+    turn = math.sqrt(1 - min(max(min_cosine, 0.0), 1.0) ** 2) + 1e-6  # for rounding
     near = products[np.arange(len(own)), own][:, None] - products <= turn * apart[own]
     return own, near & (np.arange(len(centroids)) > own[:, None])
 

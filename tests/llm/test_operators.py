@@ -229,6 +229,21 @@ def test_vectors_link_by_cosine_within_a_label(spark):
     assert got == {i: (0, i) for i in range(1, 12)} | {1: (2, 1), 2: (2, 1), 9: (2, 1)}
 
 
+def test_vectors_of_uneven_variance_meet_across_cells():
+    """Made-up vectors whose variance falls with the dimension, and copies turned the same way."""
+    random = np.random.default_rng(5)
+    spread = 1 / np.sqrt(np.arange(1, 257))
+    one = random.normal(size=(4000, 256)) * spread
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other = random.normal(size=one.shape) * spread
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other = 0.94 * one + (1 - 0.94**2) ** 0.5 * other / np.linalg.norm(other, axis=1, keepdims=True)
+    centroids = vectors.spherical_kmeans(one, 32)
+    (a, a_visits), (b, b_visits) = (vectors.visited_cells(x, centroids, 0.93) for x in (one, other))
+    pair = np.arange(len(one))
+    assert ((a == b) | a_visits[pair, b] | b_visits[pair, a]).all()
+
+
 def test_urls_inherit_from_aliases(spark):
     made = [
         (1, "https://x.net/a", '<link rel="canonical" href="http://b.com/de/1">'),
