@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from salesengine.llm.cuckoo import CuckooFilter
+from salesengine.llm.words import chunks
 from salesengine.session import save
 
 MIN_CHARS = 20
@@ -40,7 +41,7 @@ def _line_key(line: bytes, min_chars: int) -> bytes | None:
 
 
 def _postings_task(batches: Iterable[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in chunks(iter(batches), "text"):
         ids: list[int] = []
         keys: list[bytes] = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
@@ -168,7 +169,7 @@ class LineIndex:
 
 
 def _drop_task(batches: Iterable[pa.RecordBatch], min_chars: int, columns: list[str]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in chunks(iter(batches), "text"):
         texts, n_lines, n_dropped = [], [], []
         for text, high, low in zip(*(batch.column(c) for c in ("text", "_drop_high", "_drop_low")), strict=True):
             text = text.as_py() or ""

@@ -101,6 +101,9 @@ def _pack_task(
     def rows(windows: list[tuple[int, list[Piece]]]) -> Iterator[pa.RecordBatch]:
         nonlocal sequence
         out: list[tuple] = []
+        for group in step.values():  # a pool's cheapest windows don't join the costliest of the one before
+            if group[1]:
+                group[:] = [group[0] + 1, 0]
         # windows of one size and like attention cost are neighbours, so those of a step take as long as each other
         for size, window in sorted(windows, key=lambda w: (w[0], sum(p[2] ** 2 for p in w[1]))):
             group = step[size]
@@ -140,6 +143,7 @@ def _pack_task(
     if pieces:
         *full, (size, last) = pack_pieces(pieces, sizes)
         yield from rows([*full, *split_rest(last, sizes)])
+    encoder(path).words.forget()  # the worker may go on to other work
 
 
 def pack_documents(

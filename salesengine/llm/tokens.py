@@ -9,7 +9,8 @@ import re
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-CACHED_WORDS = 1_500_000
+#: Words whose ids a worker remembers, in each of two generations: about 50 MB.
+CACHED_WORDS = 1 << 18
 _PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+").fullmatch
 _STOPS = (".", ",")
 _PROBES = ("The  Größe, of\nit's a b.c 1234 idiot. x", "plain", "words,", "élan.", "überall")
@@ -21,7 +22,10 @@ def default_tokenizer() -> str:
 
 
 class _WordIds(dict):
-    """Ids of words, as little-endian unsigned 32-bit integers; forgotten when too many are held."""
+    """Ids of words, as little-endian unsigned 32-bit integers.
+
+    When too many are held, those not met since the last such time are forgotten.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
@@ -30,10 +34,15 @@ class _WordIds(dict):
         self.letters = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
         self.packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
         self.plain = True
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
+        if (known := self.older.get(word)) is not None:
+            self[word] = known
+            return known
         if not self.plain:
             ids = self.full(word)
         elif word.isascii() and word.isalpha() and word.islower():
@@ -47,6 +56,10 @@ class _WordIds(dict):
         self[word] = ids
         return ids
 
+    def forget(self) -> None:
+        self.clear()
+        self.older = {}
+
     def full(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
@@ -62,7 +75,7 @@ class Encoder:
         self.by_word = True
         whole = [self.words.full(x) for x in _PROBES]
         if [self.encode(x) for x in _PROBES] != whole:
-            self.words.clear()
+            self.words.forget()
             self.words.plain = False
             self.by_word = [self.encode(x) for x in _PROBES] == whole
 

@@ -2,7 +2,7 @@
 
 Two words are as similar as the subsequences of four letters that they share; a subsequence may skip a
 letter, and counts less if it does. So an insult is still known with another ending, with a
-letter too many, or with signs between its letters. The machine sees words through their
+letter too many, or with signs or blanks between its letters. The machine sees words through their
 similarity to ``LANDMARKS`` landmark words (Nyström's method). It is trained on the sentences of labelled
 documents: each toxic document puts forward its worst words, clean documents all of theirs.
 
@@ -12,6 +12,7 @@ as one table of weights, and whole texts are scored with array operations.
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -24,9 +25,12 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from salesengine.llm.words import BLANKS, chunks, text_bytes
 
-#: The model is fitted on at most so many labelled documents with so many characters in all.
+#: The model is fitted on at most so many labelled documents with so many bytes of text in all.
 SAMPLE_DOCS = 4000
-SAMPLE_CHARS = 1 << 24
+SAMPLE_BYTES = 1 << 23
+#: Longer texts are not trained on, so that they can't crowd out all others.
+LONGEST_BYTES = SAMPLE_BYTES >> 5
+LONGEST_WORD = 32
 LANDMARKS = 256
 ROUNDS = 4
 WITNESSES = 3
@@ -51,6 +55,7 @@ def _letter_classes() -> np.ndarray:
 
 _CLASSES = _letter_classes()
 _SIGNS = dict.fromkeys(map(ord, string.punctuation))
+_SPACED_LETTER = re.compile(r"(?<!\S)(\S)\s+(?=\S(?!\S))")
 
 
 class Subsequences(NamedTuple):
@@ -69,10 +74,29 @@ class Letters(NamedTuple):
     first: np.ndarray  # where each text's words begin among all
 
 
+def words_of(text: str) -> set[str]:
+    """The words of a text as ``letters_of`` splits them; without very long ones, which mostly repeat a letter."""
+    return {w for w in _SPACED_LETTER.sub(r"\1", text.lower().translate(_SIGNS)).split() if len(w) <= LONGEST_WORD}
+
+
+def _close_gaps(classes: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Which places to keep so that letters which stand alone, one after another, become a word."""
+    inside = np.concatenate([[False], classes != _BLANK, [False]])
+    begins, ends = np.flatnonzero(inside[1:-1] & ~inside[:-2]), np.flatnonzero(inside[1:-1] & ~inside[2:]) + 1
+    alone = ends - begins == 1
+    joined = np.flatnonzero(alone[1:] & alone[:-1])
+    joined = joined[np.searchsorted(edges, begins[joined], side="right") == np.searchsorted(edges, begins[joined + 1], side="right")]
+    gaps = np.zeros(len(classes) + 1, dtype=np.int8)
+    gaps[ends[joined]] += 1
+    gaps[begins[joined + 1]] -= 1
+    return np.cumsum(gaps[:-1], dtype=np.int8) == 0
+
+
 def letters_of(data: np.ndarray, offsets: np.ndarray) -> Letters:
-    """Split texts at blanks and leave out signs."""
+    """Split texts at blanks, but not between letters that stand alone, and leave out signs."""
     classes = _CLASSES[data]
     kept = np.flatnonzero(classes != 255)
+    kept = kept[_close_gaps(classes[kept], np.searchsorted(kept, offsets))]
     classes = classes[kept]
     inside = classes != _BLANK
     begins = inside.copy()
@@ -185,15 +209,14 @@ def _calibrated(texts: list[str], toxic: np.ndarray, table: np.ndarray) -> tuple
 
 
 def fit(texts: list[str], toxic: np.ndarray) -> Model:
-    """Train on texts and their labels, 0 or 1; without both kinds every text scores the share of label 1."""
+    """Train on texts and their labels, 0 or 1; without both kinds there is nothing to learn, and no text is toxic."""
     width = 2 * len(LEVELS) + 2
-    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    unfit = Model(np.zeros(1 << 20, np.float32), np.zeros(width), np.ones(width), np.append(np.zeros(width), np.log(share / (1 - share))))
+    unfit = Model(np.zeros(1 << 20, np.float32), np.zeros(width), np.ones(width), np.append(np.zeros(width), -30.0))
     if not 0 < toxic.sum() < len(toxic):
         return unfit
 
     ids: dict[str, int] = {}
-    each = [np.array([ids.setdefault(w, len(ids)) for w in set(text.lower().translate(_SIGNS).split())], dtype=np.int64) for text in texts]
+    each = [np.array([ids.setdefault(w, len(ids)) for w in words_of(text)], dtype=np.int64) for text in texts]
     owner, kind_of = np.repeat(np.arange(len(texts)), [len(x) for x in each]), np.concatenate(each)
     in_toxic, in_clean = (np.bincount(kind_of[toxic[owner] == x], minlength=len(ids)) for x in (1, 0))
     if not ids:
@@ -263,17 +286,19 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
 def train(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit a model on ``labels`` (doc_id, toxic) of ``docs`` (doc_id, text).
 
-    It uses a sample of at most ``SAMPLE_DOCS`` labelled documents and ``SAMPLE_CHARS`` characters, drawn by a
-    hash of the doc_id. Rows without a label or text are left out. Without labels of both kinds, every text
-    gets the same score.
+    It uses a sample of at most ``SAMPLE_DOCS`` labelled documents and ``SAMPLE_BYTES`` of text, drawn by a hash of the
+    doc_id. Rows without a label or text are left out, as are texts of more than ``LONGEST_BYTES``. Without labels of
+    both kinds no text is toxic.
     """
     drawn = F.xxhash64("doc_id")
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
-    known = known.orderBy(drawn, "doc_id").limit(SAMPLE_DOCS)
-    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(known), "doc_id")
-    texts = texts.orderBy(drawn, "doc_id", "text").limit(SAMPLE_DOCS).withColumn("order", drawn)
-    before = Window.orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    rows = texts.withColumn("held", F.sum(F.length("text")).over(before)).where(F.col("held") <= SAMPLE_CHARS).collect()
+    known = F.broadcast(known.orderBy(drawn, "doc_id", "toxic").limit(SAMPLE_DOCS))
+    texts = docs.select("doc_id", "text").where(F.octet_length("text") <= LONGEST_BYTES)
+    sizes = texts.join(known, "doc_id").groupBy("doc_id", "toxic").agg(F.sum(F.octet_length("text")).alias("size"))
+    before = Window.orderBy("order", "doc_id", "toxic").rowsBetween(Window.unboundedPreceding, 0)
+    sizes = sizes.withColumn("order", drawn).withColumn("held", F.sum("size").over(before))  # SAMPLE_DOCS rows at most
+    chosen = sizes.where(F.col("held") <= SAMPLE_BYTES).select("doc_id", "toxic")
+    rows = sorted(texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic").collect())
     return fit([r["text"] for r in rows], np.array([r["toxic"] for r in rows], dtype=np.int64))
 
 
