@@ -16,13 +16,14 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from salesengine.functions.quantiles import exact_percentiles
+from salesengine.session import cut_lineage
 
 FEATURES = (
     "total_amount_sum",
@@ -141,7 +142,7 @@ def isolation_forest_scores(
     seed: int = 42,
 ) -> DataFrame:
     """Add ``anomaly_score`` = -2^(-E[h] / c(sample)); lower is stranger."""
-    days = days.persist(StorageLevel.MEMORY_AND_DISK)
+    days = cut_lineage(days)
     n = days.count()
     if n == 0:
         return days.withColumn("anomaly_score", F.lit(None).cast("double"))

@@ -7,7 +7,6 @@ later (``segments_with_clv``) meets two inputs already partitioned by
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -15,6 +14,7 @@ from pyspark.sql.window import Window
 from salesengine.functions.columns import ratio
 from salesengine.functions.quantiles import exact_percentiles
 from salesengine.operators.filters import latest_date
+from salesengine.session import save
 from salesengine.sources.ledger import CURRENT_SALES_SQL
 
 CLV_TIERS = ("Low", "Medium", "High", "VIP")
@@ -103,11 +103,11 @@ def tier_column(value: Column, edges) -> Column:
 def clv_tiers(clv: DataFrame, edges=None) -> DataFrame:
     """Quartile tier of ``predicted_clv`` with exact, interpolated quartiles.
 
-    The per-customer table is cached while the edges are found, so the ledger
+    The per-customer table is written before the edges are found, so the ledger
     step runs once for the edges and the tiers together.
     """
     if edges is None:
-        clv = clv.persist(StorageLevel.MEMORY_AND_DISK)
+        clv, _ = save(clv, "customer-values")
         edges = exact_percentiles(clv, "predicted_clv", (0.25, 0.5, 0.75))[None]
     return clv.withColumn("clv_segment", tier_column(F.col("predicted_clv"), edges))
 

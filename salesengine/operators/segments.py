@@ -1,19 +1,26 @@
 """Customer segmentation: k-means on RFM z-scores, then names from centroids.
 
-The points are cached once; every Lloyd pass is one aggregate over them
-with the k current centroids inlined as literals, so no join, broadcast or
-growing lineage is involved and only k rows ever reach the driver.
+The points are written once. A bounded sample settles the starting centres on the driver; every pass over
+all points is then one aggregate with the k current centroids inlined as literals, so no join, broadcast or
+growing lineage is involved.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesengine.session import save
+
 Z_COLUMNS = ("recency_z", "frequency_z", "monetary_z")
+#: About so many customers settle the starting centres.
+SAMPLE = 50_000
+SAMPLE_PASSES = 500
+#: Centres that move by less than this have settled.
+STILL = 1e-9
 CENTROID_COLUMNS = ("centroid_recency", "centroid_frequency", "centroid_monetary")
 
 
@@ -30,72 +37,68 @@ def _nearest(centers: list[tuple[float, ...]]) -> Column:
     return F.expr(f"least({', '.join(structs)})" if len(structs) > 1 else structs[0])
 
 
-def _seeds(points: DataFrame, k: int, seed: int, starts: int) -> list[list[tuple[float, ...]]]:
-    """k-means++ centres for every start, drawn from all points.
+def _start(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ centres: each next one is drawn with a chance that grows with the squared distance from the others."""
+    centers = sample[[rng.integers(len(sample))]]
+    while len(centers) < k:
+        away = ((sample[:, None] - centers) ** 2).sum(axis=2).min(axis=1)
+        drawn = rng.choice(len(sample), p=away / away.sum()) if away.any() else 0
+        centers = np.vstack([centers, sample[drawn]])
+    return centers
 
-    A point is drawn with a chance proportional to its squared distance from the centres so far: each
-    point divides that distance by an exponential number made from its ``customer_id``, and the largest
-    wins. The draw therefore does not depend on the order or partitions of the rows.
-    """
-    chosen: list[list[tuple[float, ...]]] = [[] for _ in range(starts)]
-    for step in range(k):
-        draws = []
-        for start, centers in enumerate(chosen):
-            number = F.pmod(F.xxhash64(F.lit(f"{seed}/{start}/{step}"), "customer_id"), F.lit(1 << 52))
-            chance = _nearest(centers)["d"] if centers else F.lit(1.0)
-            score = chance / -F.log((number + 0.5) / float(1 << 52))
-            draws.append(F.max(F.struct(score.alias("score"), "customer_id", *Z_COLUMNS)).alias(f"start_{start}"))
-        drawn = points.agg(*draws).first()
-        for start, centers in enumerate(chosen):
-            centers.append(tuple(drawn[f"start_{start}"][z] for z in Z_COLUMNS))
-    return chosen
-
-
-def _settle(points: DataFrame, centers: list[list[tuple[float, ...]]]) -> list[tuple[float, ...]]:
-    """Move the centres of all starts to their members' means until none moves; return the best start's.
+
+def _settled_sample(sample: np.ndarray, centers: np.ndarray) -> tuple[float, np.ndarray]:
+    """The sum of squared distances, and the centres, once they have stopped moving on the sample."""
+    for _ in range(SAMPLE_PASSES):
+        away = ((sample[:, None] - centers) ** 2).sum(axis=2)
+        nearest = away.argmin(axis=1)
+        size = np.bincount(nearest, minlength=len(centers))[:, None]
+        sums = np.stack([np.bincount(nearest, column, minlength=len(centers)) for column in sample.T], axis=1)
+        moved = np.where(size > 0, sums / np.maximum(size, 1), centers)
+        if np.allclose(moved, centers, rtol=0, atol=1e-12):
+            break
+        centers = moved
+    return float(away.min(axis=1).sum()), centers
+
+
+def _settle(points: DataFrame, centers: list[tuple[float, ...]]) -> list[tuple[float, ...]]:
+    """Move the centres to their members' means until none moves by more than ``STILL``.
 
     Means are taken over decimals, so they are the same in whatever order rows are added up.
     """
-    moving, spread = set(range(len(centers))), {}
     means = [F.avg(F.col(z).cast("decimal(30,12)")).cast("double").alias(z) for z in Z_COLUMNS]
-    while moving:
-        nearest = F.array(*[F.struct(F.lit(s).alias("start"), _nearest(centers[s]).alias("to")) for s in sorted(moving)])
-        placed = points.select(F.explode(nearest).alias("at"), *Z_COLUMNS)
-        distance = F.sum(F.col("at.to.d").cast("decimal(30,12)")).alias("distance")
-        rows = placed.groupBy("at.start", "at.to.i").agg(*means, distance).collect()
-        for s in sorted(moving):
-            mine = [r for r in rows if r["start"] == s]
-            moved = list(centers[s])
-            for r in mine:
-                moved[r["i"]] = tuple(r[z] for z in Z_COLUMNS)
-            if moved == centers[s]:
-                moving.remove(s)
-                spread[s] = round(sum(r["distance"] for r in mine), 6)
-            centers[s] = moved
-    return centers[min(spread, key=lambda s: (spread[s], s))]
+    while True:
+        moved = list(centers)
+        for row in points.groupBy(_nearest(centers)["i"].alias("i")).agg(*means).collect():
+            moved[row["i"]] = tuple(row[z] for z in Z_COLUMNS)
+        still = max(abs(a - b) for one, other in zip(moved, centers) for a, b in zip(one, other)) <= STILL
+        centers = moved
+        if still:
+            return centers
 
 
 def cluster_customers(scaled: DataFrame, k: int = 4, seed: int = 42, starts: int = 4) -> DataFrame:
     """Assign each customer with three non-null z-scores to one of ``k`` clusters.
 
-    k-means from ``starts`` sets of centres, each run over all points until no centre moves; the one with
-    the smallest squared distances is kept. Every centroid is then the mean of its members, and no
-    member is nearer to another centroid. The same customers and ``seed`` give the same clusters, however the
-    rows are partitioned. Cluster ids are 0..k-1 in seeding order.
+    k-means in two steps: ``starts`` sets of centres settle on a sample of about ``SAMPLE`` customers, drawn by a hash of
+    their id, and the one with the smallest squared distances then settles on all of them. Every
+    centroid is the mean of its members, and no member is nearer to another centroid. The same customers and ``seed``
+    give the same clusters, however the rows are partitioned. Cluster ids are 0..k-1 in seeding order.
     """
     k = check_segments(k)
-    # Every pass re-reads the same points with new literal centroids, so the
-    # lineage never grows; a lost cached block is recomputed from its plan.
-    points = (
-        scaled.where(F.col(Z_COLUMNS[0]).isNotNull() & F.col(Z_COLUMNS[1]).isNotNull() & F.col(Z_COLUMNS[2]).isNotNull())
-        .select("customer_id", *[F.round(F.col(z).cast("double"), 12).alias(z) for z in Z_COLUMNS])
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    if points.isEmpty():
+    points = scaled.where(" and ".join(f"{z} is not null" for z in Z_COLUMNS))
+    # written once: every pass reads the same points, and a lost executor costs no recomputation
+    points, _ = save(points.select("customer_id", *[F.round(F.col(z).cast("double"), 12).alias(z) for z in Z_COLUMNS]), "customer-points")
+    n = points.count()
+    if not n:
         return points.select(
             "customer_id", F.lit(0).alias("cluster"), *[F.lit(0.0).alias(c) for c in CENTROID_COLUMNS]
         ).limit(0)
-    centers = _settle(points, _seeds(points, k, seed, starts))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(math.ceil(n / SAMPLE))) == 0
+    sample = np.array(sorted(points.where(drawn).select(*Z_COLUMNS).collect()) or [points.select(*Z_COLUMNS).first()])
+    rng = np.random.default_rng(seed)
+    best = min((_settled_sample(sample, _start(sample, k, rng)) for _ in range(starts)), key=lambda found: found[0])[1]
+    centers = _settle(points, [tuple(map(float, c)) for c in best])
     final = _nearest(centers)["i"]
     centroid = F.element_at(
         F.array(*[F.struct(*[F.lit(float(v)).alias(n) for n, v in zip(CENTROID_COLUMNS, c)]) for c in centers]),

@@ -8,12 +8,12 @@ the same current table and gives the same tables and counts.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesengine.operators import customers, forecast, metrics, products, timeseries
 from salesengine.plans import reports
+from salesengine.session import cut_lineage, save
 from salesengine.sources.ledger import prepare_sales
 from salesengine.streaming import incremental, state
 
@@ -25,8 +25,8 @@ def daily_refresh(ledger: DataFrame, root: str, seed: int = 42) -> DataFrame:
     if changes is not None:
         incremental.finish_run(spark, root, run_id)
     current = state.read_current(spark, root)
-    sales = prepare_sales(current).persist(StorageLevel.MEMORY_AND_DISK)
-    product_table = products.product_ratios(sales).persist(StorageLevel.MEMORY_AND_DISK)
+    sales, _ = save(prepare_sales(current), "current-sales")
+    product_table = cut_lineage(products.product_ratios(sales))
     tables = {
         "metrics_report": metrics.metrics_report(sales),
         "product_performance": products.product_performance(product_table),
@@ -42,8 +42,6 @@ def daily_refresh(ledger: DataFrame, root: str, seed: int = 42) -> DataFrame:
         path = f"{root}/reports/{name}/run={run_id}"
         table.write.mode("overwrite").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
-    sales.unpersist()
-    product_table.unpersist()
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesengine.operators import anomalies, customers, metrics, products, segments, timeseries
 from salesengine.operators.filters import filter_lookback
 from salesengine.operators.insights import insight_messages
-from salesengine.session import cut_lineage
+from salesengine.session import cut_lineage, save
 
 
 @dataclass
@@ -97,9 +97,16 @@ def product_performance(sales: DataFrame, top_n: int = 10, summary_path: str | N
     return products.product_performance(table, top_n)
 
 
+def read_once(sales: DataFrame) -> DataFrame:
+    """The columns that reports use, written once so that all of a report's sections read them instead of the ledger."""
+    return save(sales.select("date", "product_id", "customer_id", "quantity", "total_amount"), "report-sales")[0]
+
+
 def insights(sales: DataFrame, seed: int = 42, segs: DataFrame | None = None, flagged: DataFrame | None = None) -> DataFrame:
     """Classified insight messages, in rule order. Pass ``segs`` (k = 4) and
     ``flagged`` days when they already exist, so no model is fitted twice."""
+    if segs is None or flagged is None:
+        sales = read_once(sales)
     growth = metrics.revenue_growth_30d(sales)
     segs = customer_segments(sales, 4, seed) if segs is None else segs
     flagged = anomaly_days(sales, 0.05, seed) if flagged is None else flagged
@@ -114,14 +121,14 @@ def dashboard(sales: DataFrame, seed: int = 42) -> DataFrame:
     """One nested row: metrics, top five products, segment counts, the five
     latest anomalies and the insights. Sections are combined by a union and one
     aggregate, not by joins."""
-    sales = sales.persist()
+    sales = read_once(sales)
     m = metrics.metrics_report(sales)
     top = products.top_products(
         products.product_ratios(sales), "revenue", 5, ["product_id", "revenue", "units", "daily_velocity"]
     )
-    segs = customer_segments(sales, 4, seed).persist()
+    segs = cut_lineage(customer_segments(sales, 4, seed))
     dist = customers.segment_distribution(segs)
-    flagged = anomaly_days(sales, 0.05, seed).persist()
+    flagged = cut_lineage(anomaly_days(sales, 0.05, seed))
     recent = anomalies.recent_anomalies(flagged, 5)
     ins = insights(sales, seed, segs, flagged)
     def ordered(frame: DataFrame, *fields) -> F.Column:
@@ -156,8 +163,8 @@ def segment_requests_batch(requests: DataFrame, sales: DataFrame, seed: int = 42
     ks = sorted(r[0] for r in wanted.select("n_segments").distinct().collect())
     summaries = None
     if ks:
-        r = customers.rfm(sales).persist()
-        scaled = customers.scale_rfm(r).persist()
+        r, _ = save(customers.rfm(sales), "customer-rfm")
+        scaled, _ = save(customers.scale_rfm(r), "scaled-rfm")
     for k in ks:
         segs = customer_segments(sales, k, seed, r, scaled)
         summary = segs.groupBy("segment_name").agg(

@@ -182,7 +182,7 @@ def test_isolation_forest_flags_a_spike(spark):
 
 
 def test_anomaly_requests_get_the_days_of_their_own_report(spark, sf_small):
-    sales = jobs.sales(spark, sf_small).persist()
+    sales = jobs.sales(spark, sf_small)
     asked = spark.createDataFrame(
         [(1, "anomalies", 60, 0.1), (2, "anomalies", 60, 0.02), (3, "anomalies", None, None), (4, "anomalies", 60, 0.1),
          (5, "anomalies", 100_000, 0.05), (6, "anomalies", 60, 0.5), (7, "metrics", 60, 0.1)],
