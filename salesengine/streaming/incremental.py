@@ -7,62 +7,57 @@ same rows and reuses the changes it already saved.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesengine.session import path_exists
+from salesengine.sources.sinks import commit, read_commits
 from salesengine.streaming import state
 
 AMOUNT = state.AMOUNT
 
 
-def _runs(spark: SparkSession, root: str, kind: str):
-    path = f"{root}/runs/{kind}"
-    if not path_exists(spark, path):
-        return []
-    return spark.read.parquet(path).collect()
+def _marks(spark: SparkSession, root: str, kind: str) -> dict[int, dt.datetime]:
+    """The high-water mark of every run that is ``planned`` or ``done``."""
+    rows = read_commits(spark, f"{root}/{kind}")
+    return {} if rows is None else {r["run_id"]: r["mark"] for r in rows.collect()}
 
 
-def _record(spark: SparkSession, root: str, kind: str, run_id: int, mark) -> None:
-    spark.createDataFrame([(run_id, mark)], "run_id int, mark timestamp").write.mode("overwrite").parquet(
-        f"{root}/runs/{kind}/run={run_id}"
-    )
+def _record(spark: SparkSession, root: str, kind: str, run_id: int, mark: dt.datetime) -> None:
+    commit(spark.createDataFrame([(run_id, mark)], "run_id int, mark timestamp"), f"{root}/{kind}", f"run-{run_id}")
 
 
-def merge_new_rows(ledger: DataFrame, root: str, buckets: int = state.DEFAULT_BUCKETS):
-    """Merge rows landed since the last run into ``root/current``.
+def merge_new_rows(ledger: DataFrame, root: str, compact_every: int = 10) -> tuple[int, DataFrame | None]:
+    """Merge rows landed since the last run into the current table below ``root``.
 
-    Returns ``(run_id, changes)``; ``changes`` is None when nothing new landed.
+    Returns ``(run_id, changes)``; ``changes`` is None when nothing new landed. Every ``compact_every`` runs the table
+    is folded into one commit.
     """
     spark = ledger.sparkSession
-    done = {r["run"]: r["mark"] for r in _runs(spark, root, "done")}
-    planned = {r["run"]: r["mark"] for r in _runs(spark, root, "planned")}
-    last = max(done) if done else 0
-    previous_mark = done.get(last)
-    if last + 1 in planned:
-        run_id, mark = last + 1, planned[last + 1]
-    else:
-        rows = ledger if previous_mark is None else ledger.where(F.col("ingested_at") > F.lit(previous_mark))
+    done, planned = _marks(spark, root, "done"), _marks(spark, root, "planned")
+    last = max(done, default=0)
+    run_id, previous_mark = last + 1, done.get(last)
+    rows = ledger if previous_mark is None else ledger.where(F.col("ingested_at") > F.lit(previous_mark))
+    if run_id not in planned:
         mark = rows.agg(F.max("ingested_at")).first()[0]
         if mark is None:
             return last, None
-        run_id = last + 1
         _record(spark, root, "planned", run_id, mark)
-    rows = ledger.where(F.col("ingested_at") <= F.lit(mark))
-    if previous_mark is not None:
-        rows = rows.where(F.col("ingested_at") > F.lit(previous_mark))
-    changes = state.merge_run(rows, root, run_id, buckets)
+        planned[run_id] = mark
+    changes = state.merge_run(rows.where(F.col("ingested_at") <= F.lit(planned[run_id])), root, run_id)
+    if compact_every and run_id % compact_every == 0:
+        state.compact_current(spark, root, run_id)
     return run_id, changes
 
 
 def finish_run(spark: SparkSession, root: str, run_id: int) -> None:
-    planned = {r["run"]: r["mark"] for r in _runs(spark, root, "planned")}
-    _record(spark, root, "done", run_id, planned[run_id])
+    _record(spark, root, "done", run_id, _marks(spark, root, "planned")[run_id])
 
 
-def upsert_current(ledger: DataFrame, root: str, buckets: int = state.DEFAULT_BUCKETS) -> DataFrame:
+def upsert_current(ledger: DataFrame, root: str) -> DataFrame:
     """Merge new ledger rows into the current table and return the table."""
-    run_id, changes = merge_new_rows(ledger, root, buckets)
+    run_id, changes = merge_new_rows(ledger, root)
     if changes is not None:
         finish_run(ledger.sparkSession, root, run_id)
     return state.read_current(ledger.sparkSession, root)
@@ -105,13 +100,13 @@ def customer_history_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_customer_history(
-    ledger: DataFrame, root: str, buckets: int = state.DEFAULT_BUCKETS, compact_every: int = 10
+    ledger: DataFrame, root: str, compact_every: int = 10
 ) -> DataFrame:
     """One run: merge newly landed rows, record the customer deltas they cause,
     and return the customer history table as of this run. Every
     ``compact_every`` runs the deltas fold into a new base version."""
     spark = ledger.sparkSession
-    run_id, changes = merge_new_rows(ledger, root, buckets)
+    run_id, changes = merge_new_rows(ledger, root, compact_every)
     if changes is not None:
         sums, days = customer_deltas(changes)
         state.write_deltas(sums, root, "customer_sums", run_id)

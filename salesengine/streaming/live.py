@@ -1,10 +1,8 @@
 """Structured Streaming jobs over the ledger and the ingest feeds.
 
-Ledger streams run one ``foreachBatch`` handler per micro-batch: merge the
-batch into the current table (``state.merge_run`` keyed by the batch id, so a
-replayed batch is finished rather than applied twice), record per-key deltas
-and publish the refreshed result. No watermark is used: late rows and
-corrections must count in full, whatever their sale date.
+Spark's state store keeps the landed revisions of every ``txn_id``, so a micro-batch meets only the sales that it
+touches. What it changes is committed as per-key deltas under the batch's number, which a replayed
+batch finds done. No watermark is used: late rows and corrections must count in full, whatever their sale date.
 """
 
 from __future__ import annotations
@@ -15,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesengine.functions.columns import nan_to_null
+from salesengine.session import cut_lineage
 from salesengine.sources import csv_export, posts
-from salesengine.sources.sinks import append_new
+from salesengine.sources.sinks import commit, read_commits
 from salesengine.streaming import state
 
 AMOUNT = state.AMOUNT
@@ -81,9 +81,29 @@ def compact_outputs(spark: SparkSession, root: str, upto: int, outputs: Iterable
             state.compact(spark, root, name, keys, measures, upto)
 
 
-def apply_ledger_batch(batch: DataFrame, root: str, batch_id: int, outputs: Iterable[str] = LEDGER_OUTPUTS) -> None:
-    """Merge one batch of ledger rows and record the deltas ``outputs`` need."""
-    changes = state.merge_run(batch, root, batch_id)
+def landed_revisions(ledger_stream: DataFrame) -> DataFrame:
+    """For each ``txn_id`` in a micro-batch, all its revisions so far, each with the time of the batch that brought it.
+
+    Spark writes that time down with the batch, so a replayed batch sees the same one.
+    """
+    amount = nan_to_null("total_amount").cast(AMOUNT).alias("amount")
+    revision = F.struct("revision", "seen", "date", "product_id", "customer_id", "quantity", amount)
+    return ledger_stream.withColumn("seen", F.current_timestamp()).groupBy("txn_id").agg(F.collect_list(revision).alias("revisions"))
+
+
+def changes_of(touched: DataFrame) -> DataFrame:
+    """What a micro-batch changes, as signed rows: the highest revision so far, and the one that it replaces."""
+    now = F.array_max(F.transform("revisions", lambda r: r["seen"]))
+    old = F.array_max(F.filter("revisions", lambda r: r["seen"] < F.col("now")))
+    found = touched.withColumn("now", now).select("txn_id", F.array_max("revisions").alias("new"), old.alias("old"))
+    found = found.where("old is null or new.revision > old.revision")
+    sides = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")))
+    return found.select("txn_id", F.explode(sides).alias("side")).where("side.row is not null").select("txn_id", "side.sign", "side.row.*")
+
+
+def record_changes(changes: DataFrame, root: str, batch_id: int, outputs: Iterable[str] = LEDGER_OUTPUTS) -> None:
+    """Commit the deltas that ``outputs`` need from one batch's changes."""
+    changes = cut_lineage(changes)
     deltas = _deltas(changes)
     for out in outputs:
         for name in _NEEDS[out]:
@@ -163,45 +183,40 @@ def start_ledger_stream(
     outputs = tuple(outputs)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_ledger_batch(batch, root, batch_id, outputs)
+        record_changes(changes_of(batch), root, batch_id, outputs)
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_outputs(batch.sparkSession, root, batch_id, outputs)
         if publish:
             row = live_metrics_state(batch.sparkSession, root).withColumn("batch_id", F.lit(batch_id))
-            row.withColumn("published_at", F.current_timestamp()).write.mode("overwrite").parquet(
-                f"{publish}/batch={batch_id}"
-            )
+            commit(row.withColumn("published_at", F.current_timestamp()), publish, f"batch-{batch_id}")
 
-    writer = ledger_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+    writer = landed_revisions(ledger_stream).writeStream.outputMode("update").foreachBatch(handle)
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
 def latest_published(spark: SparkSession, publish: str) -> DataFrame:
     """The last published metrics row."""
-    rows = spark.read.parquet(publish)
-    last = rows.agg(F.max("batch")).scalar()
-    return rows.where(F.col("batch") == last).drop("batch", "batch_id", "published_at")
+    return read_commits(spark, publish).orderBy(F.desc("batch_id")).limit(1).drop("batch_id", "published_at")
 
 
 def start_post_ingest(
     posts_stream: DataFrame, ledger_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Validate posted messages as they arrive. Each batch appends only post ids
-    its sinks do not hold yet, so redeliveries and replayed batches add nothing."""
+    """Validate posted messages as they arrive. Spark's state store knows the post ids seen before, so redeliveries
+    add nothing, and each batch is one commit of either sink, which a replayed batch finds done."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = posts.parse_posts(batch).persist()
-        append_new(parsed.where(F.col("status") == "accepted").drop("payload"), ledger_path, ["post_id"])
-        append_new(parsed.where(F.col("status") == "rejected"), quarantine_path, ["post_id"])
-        parsed.unpersist()
+        parsed = cut_lineage(posts.parse_posts(batch))
+        commit(parsed.where(F.col("status") == "accepted").drop("payload"), ledger_path, f"batch-{batch_id}")
+        commit(parsed.where(F.col("status") == "rejected"), quarantine_path, f"batch-{batch_id}")
 
-    writer = posts_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = posts_stream.dropDuplicates(["post_id"]).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
 def posted_results(spark: SparkSession, ledger_path: str, quarantine_path: str) -> DataFrame:
     cols = list(posts.RESULT_COLUMNS)
-    return spark.read.parquet(ledger_path).select(*cols).unionByName(spark.read.parquet(quarantine_path).select(*cols))
+    return read_commits(spark, ledger_path).select(*cols).unionByName(read_commits(spark, quarantine_path).select(*cols))
 
 
 def start_csv_import(
@@ -218,4 +233,4 @@ def start_csv_import(
 
 
 def imported_results(spark: SparkSession, ledger_path: str, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(ledger_path).unionByName(spark.read.parquet(quarantine_path))
+    return read_commits(spark, ledger_path).unionByName(read_commits(spark, quarantine_path))

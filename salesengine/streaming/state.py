@@ -1,171 +1,95 @@
-"""State kept between runs and micro-batches, as plain Parquet folders.
-
-* ``current``: the current row of every ``txn_id``, partitioned by a hash bucket
-  of ``txn_id``. A run rewrites only the buckets its rows fall in.
-* ``changes/run=<id>``: what a run changed, as signed rows: -1 with the values of
-  the revision it replaced, +1 with the new values. It is written before the
-  ``current`` table is touched; a replayed run finds it and reuses it, so a run
-  interrupted half-way is finished, never applied twice.
-* ``deltas/<name>/run=<id>``: per-key sums of a run's signed rows (integers and
-  DECIMAL, so retractions cancel exactly). A report reads ``base`` plus every
-  delta and sums per key.
+"""State kept between runs and micro-batches, as tables that grow by commits.
+
+A run commits what it changed as signed rows: -1 with the values that a correction replaced, +1 with the new
+ones. Per-key sums of them (integers and DECIMAL, so corrections cancel exactly) are commits too. Every
+few runs all earlier commits of a table are folded into one, and reads take the latest such base
+and what came after it. A run writes no more than it changed, and a stop at any point leaves the
+last committed state in place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesengine.functions.columns import nan_to_null
 from salesengine.schema import LEDGER_COLUMNS
-from salesengine.session import cut_lineage, path_exists, table_exists
 from salesengine.sources.ledger import current_transactions
+from salesengine.sources.sinks import commit, commits, read_commits
 
-DEFAULT_BUCKETS = 64
 AMOUNT = "decimal(38,6)"  # exact sums for streamed money; ledger amounts are cents
 CHANGE_COLUMNS = ("txn_id", "sign", "date", "product_id", "customer_id", "quantity", "amount")
 
 
-def bucket(key: str | Column, buckets: int) -> Column:
-    c = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+def _latest(spark: SparkSession, table: str, upto: int | None = None) -> tuple[int, DataFrame | None]:
+    """The run that the base of ``table`` reaches, and the rows of the base and of later runs up to ``upto``."""
+    known = [name.rsplit("-", 1) for name in commits(spark, table)]
+    within = [(kind, int(run)) for kind, run in known if upto is None or int(run) <= upto]
+    base = max((run for kind, run in within if kind == "base"), default=-1)
+    names = [f"run-{run}" for kind, run in within if kind == "run" and run > base]
+    return base, read_commits(spark, table, names + ([f"base-{base}"] if base >= 0 else []))
 
 
-def _signed(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.select(
-        "txn_id",
-        F.lit(sign).alias("sign"),
-        "date",
-        "product_id",
-        "customer_id",
-        "quantity",
-        nan_to_null("total_amount").cast(AMOUNT).alias("amount"),
-    )
+def _signed(rows: DataFrame, sign: int, row: F.Column) -> DataFrame:
+    amount = nan_to_null("total_amount").cast(AMOUNT).alias("amount")
+    return rows.select("txn_id", F.lit(sign).alias("sign"), "date", "product_id", "customer_id", "quantity", amount, row.alias("row"))
 
 
-def merge_run(
-    batch: DataFrame, root: str, run_id: int, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Merge ledger rows into ``root/current`` and return this run's changes.
+def merge_run(batch: DataFrame, root: str, run_id: int) -> DataFrame:
+    """Merge ledger rows into the current table below ``root`` and return this run's changes.
 
-    Higher revisions replace lower ones whatever order they arrive in; rows
-    already merged change nothing.
+    Higher revisions replace lower ones whatever order they arrive in; rows already merged change nothing. A
+    run that comes again gets the changes it committed before.
     """
-    spark = batch.sparkSession
-    current_path, changes_path = f"{root}/current", f"{root}/changes/run={run_id}"
-    if not table_exists(spark, changes_path):
-        latest = current_transactions(batch.select(*LEDGER_COLUMNS)).withColumn("bucket", bucket("txn_id", buckets))
-        if table_exists(spark, current_path):
-            touched = [r[0] for r in latest.select("bucket").distinct().collect()]
-            old = spark.read.parquet(current_path).where(F.col("bucket").isin(touched))
-            o = old.select(*[F.col(c).alias(f"o_{c}") for c in old.columns])
-            pair = latest.join(o, latest["txn_id"] == o["o_txn_id"], "left")
-            newer = pair.where(F.col("o_revision").isNull() | (F.col("revision") > F.col("o_revision")))
-            replaced = newer.where(F.col("o_revision").isNotNull()).select(
-                *[F.col(f"o_{c}").alias(c) for c in LEDGER_COLUMNS]
-            )
-            added = newer.select(*LEDGER_COLUMNS)
-        else:
-            replaced = latest.select(*LEDGER_COLUMNS).limit(0)
-            added = latest.select(*LEDGER_COLUMNS)
-        changes = _signed(replaced, -1).unionByName(_signed(added, 1))
-        rows = added.select("txn_id", F.struct(*LEDGER_COLUMNS).alias("row"))
-        staged = changes.join(rows, "txn_id", "left").withColumn("row", F.when(F.col("sign") == 1, F.col("row")))
-        staged.write.mode("overwrite").parquet(changes_path)
-    changes = spark.read.parquet(changes_path)
-    _apply_to_current(spark, changes, current_path, buckets)
-    return changes.select(*CHANGE_COLUMNS)
-
-
-def _apply_to_current(spark: SparkSession, changes: DataFrame, current_path: str, buckets: int) -> None:
-    new_rows = changes.where(F.col("sign") == 1).select("row.*").withColumn("bucket", bucket("txn_id", buckets))
-    if not table_exists(spark, current_path):
-        new_rows.write.mode("overwrite").partitionBy("bucket").parquet(current_path)
-        return
-    touched = [r[0] for r in new_rows.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    old = spark.read.parquet(current_path).where(F.col("bucket").isin(touched))
-    kept = old.join(new_rows.select("txn_id"), "txn_id", "left_anti")
-    rewritten = cut_lineage(kept.select(*LEDGER_COLUMNS, "bucket").unionByName(new_rows.select(*LEDGER_COLUMNS, "bucket")))
-    (
-        rewritten.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(current_path)
-    )
+    spark, table = batch.sparkSession, f"{root}/ledger"
+    if f"run-{run_id}" not in commits(spark, table):
+        latest = current_transactions(batch.select(*LEDGER_COLUMNS))
+        row, held = F.struct(*LEDGER_COLUMNS), read_current(spark, root, run_id - 1)
+        changes = _signed(latest, 1, row)
+        if held is not None:
+            old = held.select("txn_id", F.struct(*LEDGER_COLUMNS).alias("old"))
+            newer = latest.join(old, "txn_id", "left").where("old is null or revision > old.revision")
+            replaced = newer.where("old is not null").select("old.*")
+            changes = _signed(newer, 1, row).unionByName(_signed(replaced, -1, F.lit(None).cast(changes.schema["row"].dataType)))
+        commit(changes, table, f"run-{run_id}")
+    return read_commits(spark, table, [f"run-{run_id}"]).select(*CHANGE_COLUMNS)
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/current").select(*LEDGER_COLUMNS)
+def read_current(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame | None:
+    """The current row of every ``txn_id`` after the last run, or after run ``upto``; None before the first run."""
+    _, rows = _latest(spark, f"{root}/ledger", upto)
+    return None if rows is None else current_transactions(rows.where("sign = 1").select("row.*"))
+
+
+def compact_current(spark: SparkSession, root: str, run_id: int) -> None:
+    """Fold the current table up to ``run_id`` into one commit."""
+    commit(_signed(read_current(spark, root, run_id), 1, F.struct(*LEDGER_COLUMNS)), f"{root}/ledger", f"base-{run_id}")
 
 
 def write_deltas(deltas: DataFrame, root: str, name: str, run_id: int) -> None:
-    """Overwrite this run's deltas of ``name`` (a replay writes the same folder)."""
-    deltas.write.mode("overwrite").parquet(f"{root}/deltas/{name}/run={run_id}")
-
-
-def _base_versions(spark: SparkSession, root: str, name: str) -> list[int]:
-    """Compacted versions of ``name`` whose write completed, oldest first."""
-    path = f"{root}/base/{name}"
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(hpath):
-        n = st.getPath().getName()
-        if n.startswith("upto=") and table_exists(spark, f"{path}/{n}"):
-            out.append(int(n.split("=", 1)[1]))
-    return sorted(out)
+    """Commit this run's deltas of ``name``; a replayed run has done so already."""
+    commit(deltas, f"{root}/{name}", f"run-{run_id}")
 
 
-def read_sums(spark: SparkSession, root: str, name: str, keys: Sequence[str], measures: Sequence[str]) -> DataFrame | None:
-    """The latest compacted ``base`` plus every later delta of ``name``, summed per key."""
-    parts = []
-    versions = _base_versions(spark, root, name)
-    upto = versions[-1] if versions else -1
-    if versions:
-        parts.append(spark.read.parquet(f"{root}/base/{name}/upto={upto}"))
-    deltas = f"{root}/deltas/{name}"
-    if path_exists(spark, deltas):
-        parts.append(spark.read.parquet(deltas).where(F.col("run") > upto).drop("run"))
-    if not parts:
-        return None
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+def _sums(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
-def compact(spark: SparkSession, root: str, name: str, keys: Sequence[str], measures: Sequence[str], upto: int) -> None:
-    """Fold the deltas of runs up to ``upto`` into a new base version.
+def read_sums(spark: SparkSession, root: str, name: str, keys: Sequence[str], measures: Sequence[str]) -> DataFrame | None:
+    """All deltas of ``name``, summed per key; None before the first run."""
+    _, rows = _latest(spark, f"{root}/{name}")
+    return None if rows is None else _sums(rows, keys, measures)
 
-    Keys whose measures all sum to zero are dropped: they stand for nothing.
-    Re-running a compaction writes the same version, so replays are safe.
-    Older deltas stay in place and are skipped by later reads.
-    """
-    sums = read_sums(spark, root, name, keys, measures)
-    if sums is None:
-        return
-    deltas = f"{root}/deltas/{name}"
-    versions = _base_versions(spark, root, name)
-    base_upto = versions[-1] if versions else -1
-    if base_upto >= upto:
+
+def compact(spark: SparkSession, root: str, name: str, keys: Sequence[str], measures: Sequence[str], upto: int) -> None:
+    """Fold the deltas of runs up to ``upto`` into one commit, without keys whose sums are all zero."""
+    base, rows = _latest(spark, f"{root}/{name}", upto)
+    if rows is None or base == upto:
         return
-    parts = []
-    if versions:
-        parts.append(spark.read.parquet(f"{root}/base/{name}/upto={base_upto}"))
-    parts.append(spark.read.parquet(deltas).where((F.col("run") > base_upto) & (F.col("run") <= upto)).drop("run"))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    folded = rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-    nonzero = None
-    for m in measures:
-        c = F.coalesce(F.col(m) != 0, F.lit(False))
-        nonzero = c if nonzero is None else (nonzero | c)
-    folded.where(nonzero).write.mode("overwrite").parquet(f"{root}/base/{name}/upto={upto}")
+    folded = _sums(rows, keys, measures)
+    casts = [F.col(f.name).cast(f.dataType) for f in rows.schema.fields]
+    nonzero = reduce(lambda a, b: a | b, [F.coalesce(F.col(m) != 0, F.lit(False)) for m in measures])
+    commit(folded.where(nonzero).select(*casts), f"{root}/{name}", f"base-{upto}")

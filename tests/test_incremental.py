@@ -103,8 +103,8 @@ def test_ledger_stream_equals_batch_after_restart(spark, tmp_path):
 def test_replayed_batch_is_not_applied_twice(spark, tmp_path):
     lg = odd_ledger(spark)
     root = str(tmp_path / "replay")
-    live.apply_ledger_batch(lg, root, 0, ("daily_revenue",))
-    live.apply_ledger_batch(lg, root, 0, ("daily_revenue",))
+    for _ in range(2):
+        live.record_changes(state.merge_run(lg, root, 0), root, 0, ("daily_revenue",))
     sales = ledger_src.prepare_sales(ledger_src.current_transactions(lg))
     same(live.daily_revenue_state(spark, root), timeseries.daily_revenue(sales), ["date"])
     assert state.read_current(spark, root).count() == lg.select("txn_id").distinct().count()
@@ -128,3 +128,95 @@ def test_post_stream_equals_batch(spark, tmp_path, maxfiles):
     want = posts.parse_posts(raw).select(*posts.RESULT_COLUMNS)
     assert got.count() == want.count() == raw.select("post_id").distinct().count()
     assert got.exceptAll(want).count() == 0
+
+
+@pytest.fixture
+def stops(monkeypatch):
+    """Make writes of tables whose path contains a given text fail, either before or after their files are there."""
+    from pyspark.sql import DataFrameWriter
+
+    real = DataFrameWriter.parquet
+
+    def arm(part: str, after: bool) -> None:
+        def parquet(self, path, *args, **kwargs):
+            if part not in path:
+                return real(self, path, *args, **kwargs)
+            if after:
+                real(self, path, *args, **kwargs)
+            raise RuntimeError("stopped for the test")
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+
+    yield arm, lambda: monkeypatch.setattr(DataFrameWriter, "parquet", real)
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_a_stopped_append_leaves_no_rows_and_no_duplicates(spark, tmp_path, stops, after):
+    from salesengine.sources.sinks import append_new, read_commits
+
+    arm, disarm = stops
+    table, rows_ = str(tmp_path / "sales"), spark.range(100).withColumn("year", F.col("id") % 3)
+    for start in (rows_.where("id < 40"), rows_):
+        arm("sales", after)
+        with pytest.raises(RuntimeError):
+            append_new(start, table, ["id"], ["year"])
+        disarm()
+        append_new(start, table, ["id"], ["year"])
+        append_new(start, table, ["id"], ["year"])
+        assert sorted(map(tuple, read_commits(spark, table).select("id", "year").collect())) == sorted(map(tuple, start.collect()))
+
+
+@pytest.mark.parametrize("part", ["/ledger/", "/customer_days/", "/done/"])
+def test_a_stopped_run_is_finished_by_the_next(spark, tmp_path, stops, part):
+    arm, disarm = stops
+    lg, root = odd_ledger(spark), str(tmp_path / "history")
+    for upto in [*cuts(lg, 2), None]:
+        landed = lg if upto is None else lg.where(F.col("ingested_at") <= F.lit(upto))
+        arm(part, True)
+        with pytest.raises(RuntimeError):
+            incremental.incremental_customer_history(landed, root)
+        disarm()
+        got = incremental.incremental_customer_history(landed, root)
+    same(got, customers.customer_history(ledger_src.prepare_sales(ledger_src.current_transactions(lg))), ["customer_id"])
+
+
+def test_a_stopped_stream_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    lg = odd_ledger(spark)
+    chunks, root, ckpt, pub = (str(tmp_path / x) for x in ("chunks", "state", "ckpt", "pub"))
+    _drop_chunks(lg, chunks, 3)
+    calls = {"n": 0}
+    real = state.commit
+
+    def failing(df, table, name=None, partition_by=()):
+        calls["n"] += 1
+        real(df, table, name, partition_by)
+        if calls["n"] in (2, 9):
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(state, "commit", failing)
+    for attempt in range(4):
+        stream = spark.readStream.schema(lg.schema).option("maxFilesPerTrigger", 1).parquet(f"{chunks}/*")
+        query = live.start_ledger_stream(stream, root, ckpt, publish=pub, trigger={"availableNow": True})
+        try:
+            query.awaitTermination()
+            break
+        except Exception as error:
+            assert "stopped for the test" in str(error)
+    assert attempt == 2
+    sales = ledger_src.prepare_sales(ledger_src.current_transactions(lg))
+    same(live.daily_revenue_state(spark, root), timeseries.daily_revenue(sales), ["date"])
+    got, want = live.latest_published(spark, pub).first().asDict(), metrics.key_metrics(sales).first().asDict()
+    assert all(_close(got[k], v) for k, v in want.items()), (got, want)
+
+
+def test_a_refresh_without_new_sales_writes_nothing_again(spark, sf_small, tmp_path):
+    import glob
+
+    from salesengine.plans import refresh
+
+    lg, root = ledger_src.read_ledger(spark, f"{sf_small}/transactions.parquet"), str(tmp_path / "nightly")
+    counted = refresh.daily_refresh(lg, root).collect()
+    files = sorted(glob.glob(f"{root}/**/*.parquet", recursive=True))
+    assert refresh.daily_refresh(lg, root).collect() == counted and len(counted) == 9
+    assert sorted(glob.glob(f"{root}/**/*.parquet", recursive=True)) == files
+    assert refresh.latest_report(spark, root, "metrics_report").count() == 1

@@ -17,6 +17,7 @@ from salesengine.operators import validation
 from salesengine.plans import requests as request_plans
 from salesengine.session import dataset_dir
 from salesengine.sources import csv_export, posts
+from salesengine.sources.sinks import read_commits
 from tests.compare import assert_same, duck
 
 SALE = ("date", "product_id", "customer_id", "quantity", "unit_price", "total_amount", "category")
@@ -271,5 +272,5 @@ def test_a_sale_whose_date_was_corrected_is_not_appended_again(spark, tmp_path):
         folder_of_run = tmp_path / "transactions.parquet"
         spark.createDataFrame([sale], schema).write.mode("overwrite").parquet(str(folder_of_run))
         jobs.append_transactions(spark, str(tmp_path)).count()
-    table = spark.read.parquet(dataset_dir(spark, str(tmp_path), "sales_table"))
+    table = read_commits(spark, dataset_dir(spark, str(tmp_path), "sales_table"))
     assert [r.transaction_id for r in table.collect()] == ["TXN-7"]
