@@ -12,13 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesengine.functions.calendar import calendar_columns
-from salesengine.operators import anomalies, customers, forecast, metrics, products, segments, timeseries
+from salesengine.operators import (
+    anomalies,
+    baskets,
+    churn,
+    cube,
+    customers,
+    demand,
+    forecast,
+    journeys,
+    metrics,
+    pricing,
+    products,
+    retention,
+    segments,
+    timeseries,
+)
 from salesengine.operators import filters as flt
 from salesengine.operators import validation
 from salesengine.plans import refresh, reports
 from salesengine.plans import requests as request_plans
-from salesengine.session import dataset_dir, fresh_dir
-from salesengine.sources import csv_export, ledger, posts, sinks
+from salesengine.session import dataset_dir, fresh_dir, save
+from salesengine.sources import csv_export, ledger, posts, sinks, unified
 from salesengine.streaming import incremental
 
 
@@ -65,8 +80,8 @@ def revenue_growth_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.revenue_growth_30d(sales(spark, data_dir))
 
 
-def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.metrics_report(sales(spark, data_dir))
+def metrics_report(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
+    return metrics.metrics_report(sales(spark, data_dir), start_date, end_date)
 
 
 # Customers ------------------------------------------------------------------
@@ -197,8 +212,8 @@ def cluster_customers(spark: SparkSession, data_dir: str, k: int = 4) -> DataFra
     return segments.cluster_customers(customers.scale_rfm(customers.rfm(s)), k)
 
 
-def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.segment_report(sales(spark, data_dir)).to_long()
+def segment_report(spark: SparkSession, data_dir: str, n_segments: int = 4) -> DataFrame:
+    return reports.segment_report(sales(spark, data_dir), n_segments).to_long()
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,8 +221,8 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.isolation_forest_scores(days).select("date", "anomaly_score")
 
 
-def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.anomaly_report(sales(spark, data_dir))
+def anomaly_report(spark: SparkSession, data_dir: str, lookback_days: int = 90, sensitivity: float = 0.05) -> DataFrame:
+    return reports.anomaly_report(sales(spark, data_dir), lookback_days, sensitivity)
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,6 +238,46 @@ def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dashboard(sales(spark, data_dir))
 
 
+# Analyses -------------------------------------------------------------------
+
+
+def cross_sell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.cross_sell_pairs(sales(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.customer_retention(sales(spark, data_dir))
+
+
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.price_elasticity(sales(spark, data_dir))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cube.sales_cube(ledger.current_transactions(_ledger(spark, data_dir)))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast; its accuracy per horizon is committed to ``demand_accuracy``."""
+    found, _ = save(demand.demand_forecast(sales(spark, data_dir)), "demand-forecast")
+    sinks.commit(demand.forecast_accuracy(found), dataset_dir(spark, data_dir, "demand_accuracy"))
+    return found.drop("plain_units")
+
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checked predictions; those from now on are committed to ``churn_scores``."""
+    checked, now = churn.churn_prediction(sales(spark, data_dir))
+    sinks.commit(now, dataset_dir(spark, data_dir, "churn_scores"))
+    return checked
+
+
+def customer_journeys(spark: SparkSession, data_dir: str, max_gap: str = journeys.MAX_GAP) -> DataFrame:
+    """The journeys; the share with a purchase per day is committed to ``journey_conversion``."""
+    found, _ = save(journeys.customer_journeys(spark.read.parquet(table_path(data_dir, "events")), max_gap), "journeys")
+    sinks.commit(journeys.conversion_by_day(found), dataset_dir(spark, data_dir, "journey_conversion"))
+    return found
+
+
 # Ingestion and requests -----------------------------------------------------
 
 
@@ -245,6 +300,17 @@ def csv_export_import(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unified_sales_ledger(spark: SparkSession, data_dir: str, export_folder: str | None = None) -> DataFrame:
+    """Import the sales of all origins into one ledger and return it; ``export_folder`` may hold more till exports, as files."""
+    lines = spark.read.parquet(table_path(data_dir, "export_lines"))
+    if export_folder:
+        lines = lines.select("file_name", "line_no", "line").unionByName(csv_export.read_export_folder(spark, export_folder))
+    table = dataset_dir(spark, data_dir, "unified_ledger")
+    messages = spark.read.parquet(table_path(data_dir, "transaction_posts"))
+    unified.import_sales(table, dataset_dir(spark, data_dir, "unified_quarantine"), _ledger(spark, data_dir), messages, lines)
+    return unified.read_sales(spark, table)
+
+
 def posted_transaction_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     posts_df = spark.read.parquet(table_path(data_dir, "transaction_posts"))
     return posts.ingest_posts(
