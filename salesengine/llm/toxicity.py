@@ -12,12 +12,14 @@ as one table of weights, and whole texts are scored with array operations.
 
 from __future__ import annotations
 
+import pickle
 import re
 import string
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -82,7 +84,10 @@ def words_of(text: str) -> set[str]:
 def _close_gaps(classes: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Which places to keep so that letters which stand alone, one after another, become a word."""
     inside = np.concatenate([[False], classes != _BLANK, [False]])
-    begins, ends = np.flatnonzero(inside[1:-1] & ~inside[:-2]), np.flatnonzero(inside[1:-1] & ~inside[2:]) + 1
+    begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
+    between = edges[(edges > 0) & (edges < len(classes))]  # words never cross from one text to the next
+    begins[between], ends[between - 1] = inside[1:-1][between], inside[between]
+    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     alone = ends - begins == 1
     joined = np.flatnonzero(alone[1:] & alone[:-1])
     joined = joined[np.searchsorted(edges, begins[joined], side="right") == np.searchsorted(edges, begins[joined + 1], side="right")]
@@ -283,6 +288,11 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
     return best
 
 
+def _fit_task(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows = pd.concat([pd.DataFrame({"text": [], "toxic": []}), *batches]).sort_values(["text", "toxic"])
+    yield pd.DataFrame({"model": [pickle.dumps(fit(rows["text"].tolist(), rows["toxic"].to_numpy(dtype=np.int64)))]})
+
+
 def train(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit a model on ``labels`` (doc_id, toxic) of ``docs`` (doc_id, text).
 
@@ -298,8 +308,10 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     before = Window.orderBy("order", "doc_id", "toxic").rowsBetween(Window.unboundedPreceding, 0)
     sizes = sizes.withColumn("order", drawn).withColumn("held", F.sum("size").over(before))  # SAMPLE_DOCS rows at most
     chosen = sizes.where(F.col("held") <= SAMPLE_BYTES).select("doc_id", "toxic")
-    rows = sorted(texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic").collect())
-    return fit([r["text"] for r in rows], np.array([r["toxic"] for r in rows], dtype=np.int64))
+    # one task fits the model, so the sample does not pass through the driver
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic").repartition(1)
+    fitted = sample.mapInPandas(_fit_task, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else fit([], np.zeros(0, dtype=np.int64))
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:

@@ -34,7 +34,9 @@ RULES = (
 )
 
 _ALIAS_TAG = r"""(?i)<(?:link|meta)\s[^>]*(?:rel\s*=\s*["']?canonical|og:url|http-equiv\s*=\s*["']?refresh)[^>]*>"""
-_TARGET = r"""(?i)(?:href\s*=\s*["']?|content\s*=\s*["']?(?:\s*[\d.]+\s*;\s*url\s*=\s*["']?)?)\s*((?:https?:/)?/[^"'\s>]+)"""
+_REFRESH = r"""(?i)http-equiv\s*=\s*["']?refresh"""
+_REFRESH_TARGET = r"""(?i)content\s*=\s*["']?\s*[\d.]+\s*[;,]\s*url\s*=\s*["']?\s*([^"'\s>]+)"""
+_TARGET = r"""(?i)(?:href|content)\s*=\s*["']?\s*([^"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -74,6 +76,26 @@ def _node(host: Column, path: Column, query: Column) -> Column:
     return F.xxhash64(host, F.regexp_replace(path, "/+$", ""), F.when(query != "?", query).otherwise(""))
 
 
+def _resolved(target: Column) -> tuple[Column, Column, Column]:
+    """Host, path and query that an address on the page ``host``, ``path``, ``query`` leads to.
+
+    It may be whole, or leave out the protocol, the host, or the folders of the page. Other protocols than those of
+    web pages give an empty host.
+    """
+    whole = F.when(target.startswith("//"), F.concat(F.lit("https:"), target)).otherwise(target)
+    absolute, other = whole.rlike("(?i)^https?://"), whole.rlike("^[A-Za-z][A-Za-z0-9+.-]*:")
+    own = F.regexp_extract(target, "^([^?#]*)", 1)
+    folder = F.regexp_replace("path", "[^/]*$", "")
+    joined = F.when(own.startswith("/"), own).when(own == "", F.col("path")).otherwise(F.concat(folder, own))
+    steps = F.aggregate(
+        F.filter(F.split(joined, "/"), lambda part: part != "."), F.array().cast("array<string>"),
+        lambda found, part: F.when(part != "..", F.concat(found, F.array(part))).otherwise(F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(1)))),
+    )
+    host = F.when(absolute, host_of(whole)).when(other, "").otherwise(F.col("host"))
+    query = F.when((own == "") & ~target.contains("?"), F.col("query")).otherwise(query_of(target))
+    return host, F.when(absolute, path_of(whole)).otherwise(F.array_join(steps, "/")), query
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, default: str = "allow") -> DataFrame:
     """Judge the url of every row of ``pages`` (page_id, url, html).
 
@@ -83,20 +105,23 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, default: str = "
     judged alike. An empty table gives an empty one.
     """
     tags = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_ALIAS_TAG), F.lit(0))
-    targets = F.transform(tags, lambda tag: F.regexp_replace(F.regexp_extract(tag, _TARGET, 1), "(?i)&(amp|#38|#x26);", "&"))
+
+    def address(tag: Column) -> Column:
+        refresh = F.regexp_extract(tag, _REFRESH_TARGET, 1)
+        return F.when(tag.rlike(_REFRESH), refresh).otherwise(F.regexp_extract(tag, _TARGET, 1))
+
+    targets = F.transform(tags, lambda tag: F.regexp_replace(address(tag), "(?i)&(amp|#38|#x26);", "&"))
     url = F.col("url")
     parsed = pages.select(
         "page_id", host_of(url).alias("host"), path_of(url).alias("path"), query_of(url).alias("query"), targets.alias("targets")
     )
     parsed = parsed.withColumn("own", matched_rule(F.col("host"), F.col("path"), rules))
-    parsed = parsed.withColumn("node", F.when(F.col("host") != "", _node(F.col("host"), F.col("path"), F.col("query")))).drop("query")
+    parsed = parsed.withColumn("node", F.when(F.col("host") != "", _node(F.col("host"), F.col("path"), F.col("query"))))
     parsed, _ = save(parsed, "judged-urls")
 
-    named = parsed.where("node is not null").select("node", "host", F.explode("targets").alias("target")).where("target <> ''")
-    whole = F.col("target").contains("://")
-    host = F.when(whole, host_of(F.col("target"))).otherwise(F.col("host"))
-    path = F.when(whole, path_of(F.col("target"))).otherwise(F.regexp_extract("target", "^([^?#]*)", 1))
-    named = named.select("node", host.alias("host"), path.alias("path"), query_of(F.col("target")).alias("query"))
+    named = parsed.where("node is not null").select("node", "host", "path", "query", F.explode("targets").alias("target")).where("target <> ''")
+    host, path, query = _resolved(F.col("target"))
+    named = named.select("node", host.alias("host"), path.alias("path"), query.alias("query")).where("host <> ''")
     named = named.withColumn("own", matched_rule(F.col("host"), F.col("path"), rules))
     named = named.withColumn("alias", _node(F.col("host"), F.col("path"), F.col("query")))
 
