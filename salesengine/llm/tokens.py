@@ -9,8 +9,8 @@ import re
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words whose ids a worker remembers, in each of two generations: about 50 MB.
-CACHED_WORDS = 1 << 18
+#: Words whose ids a worker remembers, in each of two generations: about 100 MB.
+CACHED_WORDS = 1 << 19
 _PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+").fullmatch
 _STOPS = (".", ",")
 _PROBES = ("The  Größe, of\nit's a b.c 1234 idiot. x", "plain", "words,", "élan.", "überall")
