@@ -24,8 +24,10 @@ from salesengine.operators import (
     metrics,
     pricing,
     products,
+    recommendations,
     retention,
     segments,
+    stock,
     timeseries,
 )
 from salesengine.operators import filters as flt
@@ -192,16 +194,16 @@ def time_series_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 # Forecast -------------------------------------------------------------------
 
 
-def product_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.product_forecast(sales(spark, data_dir))
+def product_forecast(spark: SparkSession, data_dir: str, days_ahead: int = 30) -> DataFrame:
+    return forecast.product_forecast(sales(spark, data_dir), days_ahead)
 
 
 def product_weekly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.product_weekly_pattern(sales(spark, data_dir))
 
 
-def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.forecast_report(sales(spark, data_dir))
+def forecast_report(spark: SparkSession, data_dir: str, days_ahead: int = 30, product_id: str | None = None) -> DataFrame:
+    return forecast.forecast_report(sales(spark, data_dir), days_ahead, product_id)
 
 
 # Segments, anomalies and reports ----------------------------------------------
@@ -271,6 +273,17 @@ def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked
 
 
+def stock_levels(spark: SparkSession, data_dir: str, lead_days: int = 7, service_percent: float = 95) -> DataFrame:
+    return stock.stock_levels(sales(spark, data_dir), lead_days, service_percent)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checked recommendations; those from now on are committed to ``recommendations``."""
+    checked, now = recommendations.product_recommendations(sales(spark, data_dir))
+    sinks.commit(now, dataset_dir(spark, data_dir, "recommendations"))
+    return checked
+
+
 def customer_journeys(spark: SparkSession, data_dir: str, max_gap: str = journeys.MAX_GAP) -> DataFrame:
     """The journeys; the share with a purchase per day is committed to ``journey_conversion``."""
     found, _ = save(journeys.customer_journeys(spark.read.parquet(table_path(data_dir, "events")), max_gap), "journeys")

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesengine import jobs
-from salesengine.operators import baskets, churn, cube, demand, journeys, metrics, pricing, retention
+from salesengine.operators import baskets, churn, cube, demand, journeys, metrics, pricing, retention, stock
 from salesengine.session import dataset_dir
 from salesengine.sources import unified
 from salesengine.sources.sinks import read_commits
@@ -25,6 +25,7 @@ STATEMENTS = {
     "customer_retention": (retention.CUSTOMER_RETENTION_SQL, ["cohort_month", "months_since"]),
     "price_elasticity": (pricing.PRICE_ELASTICITY_SQL, ["product_id"]),
     "sales_cube": (cube.SALES_CUBE_SQL, ["month", "category", "source"]),
+    "stock_levels": (stock.STOCK_LEVELS_SQL, ["product_id"]),
 }
 
 
@@ -102,6 +103,54 @@ def test_demand_without_a_past_has_no_backtest(spark):
     assert demand.demand_forecast(sales_of(spark, [])).count() == 0
 
 
+def test_stock_covers_the_wanted_share_of_periods(spark):
+    """Returns, gaps, other lead times, and a product too new for a period, against a walk through the calendar."""
+    start, rng = dt.date(2024, 1, 1), np.random.default_rng(4)
+    rows = [("c", start + dt.timedelta(int(d)), f"P{p}", int(q), 1.0, 1.0) for p, d, q in zip(
+        rng.integers(0, 4, 60), rng.integers(0, 50, 60), rng.integers(-9, 20, 60), strict=True)]
+    rows += [("c", start + dt.timedelta(60), "P0", None, 1.0, 1.0), ("c", start + dt.timedelta(59), "new", 5, 1.0, 1.0), (None, None, "P1", 9, 1.0, 1.0)]
+    for lead, percent in ((1, 50), (3, 80), (10, 100)):
+        got = {r["product_id"]: tuple(r)[1:] for r in stock.stock_levels(sales_of(spark, rows), lead, percent).collect()}
+        for product, found in got.items():
+            sold = collections.Counter()
+            for r in rows:
+                if r[2] == product and r[1]:
+                    sold[(r[1] - start).days] += r[3] or 0
+            demands = [sum(sold[d] for d in range(s, s + lead)) for s in range(min(sold), 61 - lead + 1)]
+            if not demands:
+                assert found == (0, None, None, None)
+                continue
+            level = next(n for n in itertools.count() if 100 * sum(d <= n for d in demands) >= percent * len(demands))
+            assert found == (len(demands), pytest.approx(np.mean(demands)), max(demands), level)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_recommendations_are_new_to_the_customer_and_as_good_as_the_best_sellers(spark, folder):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    rows = jobs.product_recommendations(spark, data).collect()
+    used = jobs.sales(spark, data).where("customer_id is not null and product_id is not null and date is not null")
+    used = [tuple(r) for r in used.select("customer_id", "product_id", "date").collect()]
+    cut = max(r[2] for r in used) - dt.timedelta(90)
+    bought, later = collections.defaultdict(set), collections.defaultdict(set)
+    for customer, product, day in used:
+        (bought if day <= cut else later)[customer].add(product)
+    buyers = collections.Counter(p for held in bought.values() for p in held)
+    popular = sorted(buyers, key=lambda p: (-buyers[p], p))
+    plain = sum(len(later[c] & set(itertools.islice((p for p in popular if p not in held), 5))) for c, held in list(bought.items()))
+    by_customer = collections.defaultdict(list)
+    for r in rows:
+        by_customer[r["customer_id"]].append(r)
+        assert r["hit"] == (r["product_id"] in later[r["customer_id"]])
+    assert by_customer.keys() == bought.keys()
+    for customer, mine in by_customer.items():
+        products = {r["product_id"] for r in mine}
+        assert sorted(r["rank"] for r in mine) == list(range(1, min(5, len(buyers) - len(bought[customer])) + 1))
+        assert len(products) == len(mine) and not products & bought[customer] and products <= buyers.keys()
+    assert sum(r["hit"] for r in rows) >= 0.9 * plain - 2 * math.sqrt(plain)
+    now = read_commits(spark, dataset_dir(spark, data, "recommendations"))
+    assert now.select("customer_id").distinct().count() == len({r[0] for r in used})
+
+
 def better(lost: list[float], kept: list[float]) -> float:
     """The chance that a lost customer ranks above a kept one."""
     return float(np.mean([[(a > b) + (a == b) / 2 for b in kept] for a in lost]))
