@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesengine.functions.columns import col_
-from salesengine.operators.forecast import product_daily_average, run_rate_columns
+from salesengine.operators.forecast import run_rate_columns
 from salesengine.schema import SALE_COLUMNS
 
 
@@ -80,12 +80,15 @@ def request_validation(requests: DataFrame, sales: DataFrame) -> DataFrame:
 
 def request_forecast_batch(requests: DataFrame, sales: DataFrame) -> DataFrame:
     """Run-rate forecast for every valid forecast request; products share one
-    daily average however many requests name them."""
+    daily average however many requests name them. Products that only have sales
+    without a date get an answer without numbers."""
     days = F.coalesce(F.col("days_ahead"), F.lit(30)).cast("int")
     wanted = requests.where(
         (F.col("route") == "forecast") & F.col("product_id").isNotNull() & _between(days, 7, 90)
     ).select("request_id", "product_id", days.alias("days_ahead"))
-    joined = wanted.join(product_daily_average(sales), "product_id", "inner")
+    days = sales.where("product_id is not null").groupBy("product_id", "date").agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
+    known = days.groupBy("product_id").agg(F.avg(F.when(F.col("date").isNotNull(), F.col("units"))).alias("daily_avg"))
+    joined = wanted.join(known, "product_id")
     return joined.select("request_id", "product_id", "days_ahead", *run_rate_columns("daily_avg", F.col("days_ahead")))
 
 
@@ -120,9 +123,8 @@ FROM c"""
 REQUEST_FORECAST_BATCH_SQL = """WITH cs AS (
   SELECT date, product_id, quantity FROM (
     SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY revision DESC) AS rn FROM transactions) WHERE rn = 1),
-d AS (SELECT product_id, date, coalesce(sum(quantity), 0) AS q FROM cs
-      WHERE product_id IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2),
-a AS (SELECT product_id, avg(q) AS daily_avg FROM d GROUP BY 1),
+d AS (SELECT product_id, date, coalesce(sum(quantity), 0) AS q FROM cs WHERE product_id IS NOT NULL GROUP BY 1, 2),
+a AS (SELECT product_id, avg(q) FILTER (date IS NOT NULL) AS daily_avg FROM d GROUP BY 1),
 r AS (SELECT request_id, product_id, coalesce(days_ahead, 30)::INTEGER AS days_ahead FROM report_requests
       WHERE route = 'forecast' AND product_id IS NOT NULL AND coalesce(days_ahead, 30) BETWEEN 7 AND 90)
 SELECT request_id, product_id, days_ahead, trunc(daily_avg * days_ahead)::BIGINT AS predicted_units,

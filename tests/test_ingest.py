@@ -167,6 +167,11 @@ def test_posts_rules_by_example(spark):
         (2, '{"date": "2024-02-29", "product_id": " sku-1", "customer_id": "C", "quantity": 2.0, "unit_price": 1,'
             ' "total_amount": 2, "category": "Caf\\u00e9", "note": "x"}'),
         (3, '{"date": "2024-02-29", "quantity": 1.5'),
+        (4, '{"note": 1, "date": "2024-02-29", "product_id": "P", "customer_id": "C", "quantity": 2, "unit_price": 1,'
+            ' "total_amount": 2, "category": "Toys", "note": {"a": 1, "a": 2}}'),
+        (5, '[{"date": "2024-02-29"}]'),
+        (6, None),
+        (7, "{}"),
     ]
     df = spark.createDataFrame(rows, "post_id bigint, payload string").selectExpr(
         "post_id", "current_timestamp() AS received_at", "'web' AS channel", "payload"
@@ -175,7 +180,9 @@ def test_posts_rules_by_example(spark):
     assert out[1].reasons == ["date_invalid", "product_id_invalid", "unit_price_invalid", "category_missing"]
     assert out[2].status == "accepted" and out[2].quantity == 2 and out[2].category == "Café"
     assert out[2].transaction_id == "TXN-2" and out[2].product_id == " sku-1"
-    assert out[3].reasons == ["unparseable"]
+    assert out[4].status == "accepted" and out[4].category == "Toys"
+    assert all(out[i].reasons == ["unparseable"] for i in (3, 5, 6))
+    assert out[7].reasons == [f"{f}_missing" for f in SALE]
 
 
 def test_large_quantities_stay_exact_or_are_rejected(spark):
@@ -274,3 +281,10 @@ def test_a_sale_whose_date_was_corrected_is_not_appended_again(spark, tmp_path):
         jobs.append_transactions(spark, str(tmp_path)).count()
     table = read_commits(spark, dataset_dir(spark, str(tmp_path), "sales_table"))
     assert [r.transaction_id for r in table.collect()] == ["TXN-7"]
+
+
+def test_products_without_dated_sales_have_no_predicted_units(spark):
+    requests = spark.createDataFrame([(1, "forecast", "P", None), (2, "forecast", "Q", None)], "request_id long, route string, product_id string, days_ahead int")
+    sales = spark.createDataFrame([("P", None, 3)], "product_id string, date date, quantity long")
+    got = validation.request_forecast_batch(requests, sales).collect()
+    assert [tuple(r) for r in got] == [(1, "P", 30, None, None, None, "Consider promotion")]
