@@ -173,12 +173,27 @@ def _reached(spark: SparkSession, steps: DataFrame, ranges: DataFrame) -> DataFr
     return reached
 
 
+def _with_fixed_ranges(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` that cuts files into the same byte ranges each time.
+
+    Otherwise the ranges would change with the number of cores, as executors join or get lost between two scans.
+    """
+    fixed = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            fixed.conf.set(key, value)
+    if not fixed.conf.get("spark.sql.files.minPartitionNum", None):
+        fixed.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
+    return fixed
+
+
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Read all records of the uncompressed WARC files in ``folder``.
 
     Returns ``file``, ``start`` (the record's first byte), ``headers`` (as text) and ``payload``. Version lines
     inside payloads begin no records. A file is read up to its first record without a valid length.
     """
+    spark = _with_fixed_ranges(spark)
     lines = spark.read.option("lineSep", VERSION_LINE).text(folder)
     meta = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")
     lines = lines.select(*meta, F.col("value").cast("binary").alias("value"))

@@ -291,6 +291,34 @@ def test_archive_round_trip_with_records_inside_payloads(spark, block):
     assert got == [(i, (html or "").encode()) for i, _, html in made]
 
 
+def test_archive_is_read_whole_though_settings_change_between_its_scans(spark):
+    made = [(i, f"http://a/{i}", f"{text(i, 40)}") for i in range(200)]
+    folder = fresh_dir(spark, "test-archive")
+    warc.write_archive(spark.createDataFrame(made, "page_id long, url string, html string").coalesce(1), folder)
+    key, usual = "spark.sql.files.maxPartitionBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set(key, "9000")
+        records = warc.read_archive(spark, folder)
+        spark.conf.set(key, "5000")
+        assert sorted(bytes(r["payload"]).decode() for r in records.collect()) == sorted(html for _, _, html in made)
+    finally:
+        spark.conf.set(key, usual)
+
+
+def test_equal_pages_are_revisits_of_the_first(spark, tmp_path):
+    """Made-up pages: equal ones above and below 100 bytes, in characters of two bytes, a null and an empty one."""
+    long, short, wide = "<p>same</p>" * 10, "<p>same</p>", "é" * 50
+    html = {5: long, 3: long, 9: long, 4: short, 6: short, 7: wide, 8: wide, 1: None, 2: "", 10: wide[1:]}
+    rows = [(i, f"http://a/{i}", page, "own") for i, page in html.items()]
+    spark.createDataFrame(rows, "page_id long, url string, html string, digest string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r["page_id"]: tuple(r)[1:] for r in warc.archived_pages(spark, str(tmp_path)).collect()}
+    first = {5: 3, 9: 3, 8: 7}
+    assert got == {
+        i: (len(data := (page or "").encode()), hashlib.sha256(data).hexdigest(), "revisit" if i in first else "response", first.get(i))
+        for i, page in html.items()
+    }
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (7, 7), (None, 3)], "a long, b long")
     assert {r["node"]: r["component"] for r in components(chain).collect()} == {i: 0 for i in range(41)} | {90: 90, 100: 90}
