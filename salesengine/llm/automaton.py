@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -13,6 +14,9 @@ class SuffixAutomaton:
     A state stands for runs that end at the same places of the items; ``longest`` is the
     length of its longest run, and ``link`` leads to the state of its longest suffix that
     also occurs elsewhere. Words are given as their 64-bit hashes.
+
+    Most states lead on by one word only. Once built, these are kept in arrays, so an automaton that is
+    sent to every task takes some 130 bytes for each word of the items.
     """
 
     def __init__(self, items: Iterable[tuple[int, np.ndarray]], window: int) -> None:
@@ -27,8 +31,7 @@ class SuffixAutomaton:
             for word in words:
                 last = self._extend(last, word)
         self.shortest_item = min((min(len(w), window) for _, w in coded), default=window)
-        #: Items with a window that ends in the state, by state.
-        self.items: dict[int, set[int]] = {}
+        items: dict[int, set[int]] = {}
         #: Items shorter than a window, by the state of their whole text.
         self.short_items: dict[int, set[int]] = {}
         for item, words in coded:
@@ -36,9 +39,36 @@ class SuffixAutomaton:
             for place, word in enumerate(words):
                 state = self.next[state][word]
                 if place >= window - 1:
-                    self.items.setdefault(self._window_state(state), set()).add(item)
+                    items.setdefault(self._window_state(state), set()).add(item)
             if len(words) < window:
                 self.short_items.setdefault(state, set()).add(item)
+        self._compact(items)
+
+    def _compact(self, items: dict[int, set[int]]) -> None:
+        #: Each state's only following word and where it leads; -1 if there are none or several.
+        self.word, self.to = array("i"), array("i")
+        #: Where the words of all other states lead.
+        self.forks: dict[int, dict[int, int]] = {}
+        for state, following in enumerate(self.next):
+            word, to = next(iter(following.items())) if len(following) == 1 else (-1, -1)
+            self.word.append(word)
+            self.to.append(to)
+            if len(following) > 1:
+                self.forks[state] = following
+        del self.next
+        self.link, self.longest = array("i", self.link), array("i", self.longest)
+        #: Items with a window that ends in a state: ``item_sets[held[state]]``.
+        numbers: dict[frozenset[int], int] = {}
+        self.held = array("i", [-1]) * len(self.link)
+        for state, found in items.items():
+            self.held[state] = numbers.setdefault(frozenset(found), len(numbers))
+        self.item_sets = list(numbers)
+
+    def _after(self, state: int, word: int) -> int:
+        """The state that ``word`` leads to, or -1."""
+        if self.word[state] == word:
+            return self.to[state]
+        return self.forks[state].get(word, -1) if state in self.forks else -1
 
     def _extend(self, last: int, word: int) -> int:
         if (to := self.next[last].get(word)) is not None:
@@ -89,15 +119,15 @@ class SuffixAutomaton:
         for first, after in edges[edges[:, 1] - edges[:, 0] >= self.shortest_item].tolist():
             state = length = 0
             for place, word in enumerate(codes[first:after].tolist(), first):
-                while state and word not in self.next[state]:
+                while (after := self._after(state, word)) < 0 and state:
                     state = self.link[state]
                     length = self.longest[state]
-                if word in self.next[state]:
-                    state, length = self.next[state][word], length + 1
+                if after >= 0:
+                    state, length = after, length + 1
                 found = 0
                 if length >= self.window:
                     found = self.window
-                    items |= self.items[self._window_state(state)]
+                    items |= self.item_sets[self.held[self._window_state(state)]]
                 if self.short_items:
                     suffix = state
                     while suffix > 0:

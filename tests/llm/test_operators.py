@@ -273,6 +273,28 @@ def test_pages_that_differ_in_the_query_are_judged_apart(spark):
     assert {r["page_id"]: r["verdict"] for r in judged} == {1: "block", 2: "allow", 3: "block", 4: "block"}
 
 
+@pytest.mark.parametrize("part_words", [8, 1 << 20])
+def test_benchmark_hits_equal_a_plain_search(spark, monkeypatch, part_words):
+    """Texts of few different words, so that windows overlap and items repeat each other; with one automaton and with many."""
+    monkeypatch.setattr(decontamination, "PART_WORDS", part_words)
+    rng = np.random.default_rng(3)
+    items = [(i, " ".join(f"W{k}" for k in rng.integers(0, 3, n))) for i, n in enumerate([0, 2, 3, 4, 5, 6, 7, 9, 9, 12])] + [(20, None)]
+    made = [(i, ", ".join(f"w{k}" for k in rng.integers(0, 4, n))) for i, n in enumerate(rng.integers(0, 60, 40).tolist())] + [(99, None)]
+    frames = spark.createDataFrame(made, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = {r["doc_id"]: (r["n_words"], r["n_hit"], set(r["items"])) for r in decontamination.remove_benchmark(*frames, window=5).collect()}
+    for doc_id, doc in made:
+        words, hit, met = re.findall(r"\w+", doc or ""), set(), set()
+        for item_id, item in items:
+            own = (item or "").lower().split()
+            size = min(5, len(own))
+            windows = {tuple(own[i : i + size]) for i in range(len(own) - size + 1)} if own else set()
+            for at in range(len(words) - size + 1):
+                if tuple(words[at : at + size]) in windows:
+                    hit |= set(range(at, at + size))
+                    met.add(item_id)
+        assert got[doc_id] == (len(words), len(hit), met)
+
+
 @pytest.mark.parametrize("block", ["177", "1000", "100000"])
 def test_archive_round_trip_with_records_inside_payloads(spark, block):
     fake = "WARC/1.0\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
