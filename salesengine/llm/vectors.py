@@ -1,9 +1,10 @@
 """Near-duplicate vectors: spherical k-means cells and blocked cosine products.
 
-Centroids are fitted on a sample of at most ``SAMPLE`` vectors; every vector is then assigned to its
-nearest one. Vectors near a border also visit the cells beyond it, so pairs across a border meet
-as well. Within a cell, tiles of at most about ``TILE`` vectors are multiplied with each other. A
-task returns one row for each of its vectors, however many links it finds.
+Labels of more than ``CELL`` vectors are divided into cells: centroids are fitted on a sample of at most
+``SAMPLE`` vectors, and every vector is assigned to its nearest one. Vectors near a border also visit the cells
+beyond it, so pairs across a border meet as well. Within a cell, tiles of about ``TILE`` vectors are multiplied
+with each other, so no task holds more than two of them, however large a cell is. A task returns one row for
+each of its vectors, however many links it finds.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from salesengine.session import save
 
 MIN_COSINE = 0.93
 SAMPLE = 20_000
-CELL = 4096
+CELL = 16_384
 MAX_CELLS = 1024
-TILE = 1024
+TILE = 8192  # vectors of up to 64 components; fewer of longer ones
+BLOCK = 512  # vectors that a task handles at once
 PASSES = 10
 
 PLACES = "label long, cell int, home boolean, id long, copies long, unit array<double>"
@@ -54,22 +56,64 @@ def visited_cells(vectors: np.ndarray, centroids: np.ndarray, min_cosine: float)
     return own, near & (np.arange(len(centroids)) > own[:, None])
 
 
+def _least_linked(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """For each row the least of its own value and those of the columns linked with it."""
+    least = rows.copy()
+    for at in range(0, len(rows), BLOCK):
+        held = np.where(linked[at : at + BLOCK], columns, np.iinfo(np.int64).max)
+        least[at : at + BLOCK] = np.minimum(rows[at : at + BLOCK], held.min(axis=1, initial=np.iinfo(np.int64).max))
+    return least
+
+
+def _count_linked(linked: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """For each row the sum of ``copies`` over the columns linked with it."""
+    counts = [linked[at : at + BLOCK] @ copies for at in range(0, len(linked), BLOCK)]
+    return np.concatenate([np.zeros(0, dtype="int64"), *counts])
+
+
 def _link_tiles(group: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
-    """Links within a pair of tiles: their number for each vector, and the smallest vector they lead to."""
-    units, ids = np.stack(group["unit"].to_numpy()), group["id"].to_numpy()
-    home, second, copies = (group[c].to_numpy() for c in ("home", "second", "copies"))
-    linked = units @ units.T >= min_cosine
-    linked &= home[:, None] | home
-    if group["row"].iat[0] != group["column"].iat[0]:
-        linked &= second[:, None] != second  # the others meet within their own tile
-    np.fill_diagonal(linked, False)
-    busy = linked.any(axis=1)
-    linked, ids, copies = linked[busy][:, busy], ids[busy], copies[busy]
-    least, before = ids.copy(), None
-    while before is None or (least != before).any():
-        before = least
-        least = np.minimum(least, np.where(linked, least, np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max))
-    return pd.DataFrame({"id": ids, "links": linked @ copies, "least": least})
+    """Links within a tile or between two: their number for each vector, and the smallest vector they lead to."""
+    within = group["row"].iat[0] == group["column"].iat[0]
+    second = group["second"].to_numpy()
+    one, other = (group, group) if within else (group[~second], group[second])
+    if one.empty or other.empty:
+        return pd.DataFrame({"id": [], "links": [], "least": []}, dtype="int64")
+    columns = np.stack(other["unit"].to_numpy())
+    linked = np.empty((len(one), len(other)), dtype=bool)
+    for at in range(0, len(one), BLOCK):
+        linked[at : at + BLOCK] = np.stack(one["unit"].iloc[at : at + BLOCK].to_numpy()) @ columns.T >= min_cosine
+    if within:
+        linked |= linked.T  # products may differ in their last digit
+        np.fill_diagonal(linked, False)
+    busy, met = linked.any(axis=1), linked.any(axis=0)
+    linked, one, other = linked[busy][:, met], one[busy], other[met]
+    ids, met_ids = one["id"].to_numpy(), other["id"].to_numpy()
+    least, met_least, changed = ids, met_ids, True
+    while changed:
+        before = least, met_least
+        least = _least_linked(linked, least, met_least)
+        met_least = least if within else _least_linked(linked.T, met_least, least)
+        changed = (least != before[0]).any() or (met_least != before[1]).any()
+    found = pd.DataFrame({"id": ids, "links": _count_linked(linked, other["copies"].to_numpy()), "least": least})
+    if within:
+        return found
+    met_links = _count_linked(linked.T, one["copies"].to_numpy())
+    return pd.concat([found, pd.DataFrame({"id": met_ids, "links": met_links, "least": met_least})])
+
+
+def _fit_cells(classes: DataFrame) -> dict[tuple[int, int], np.ndarray]:
+    """Centroids for the vectors of each length in every label that needs more than one cell."""
+    sizes = classes.groupBy("label").agg(F.count("*").alias("size")).where(F.col("size") > CELL)
+    sizes = {r["label"]: r["size"] for r in sizes.collect()}
+    if not sizes:
+        return {}
+    share = max(1, math.ceil(2 * sum(sizes.values()) / SAMPLE))
+    sample = classes.where(F.col("label").isin(list(sizes)) & (F.pmod(F.xxhash64("id"), F.lit(share)) == 0))
+    sample = sample.select("label", "unit").limit(SAMPLE).toArrow().to_pandas()
+    return {
+        (label, length): spherical_kmeans(np.stack(group["unit"].to_numpy()), min(MAX_CELLS, math.ceil(sizes[label] / CELL), len(group)))
+        for (label, length), group in sample.groupby(["label", sample["unit"].map(len)])
+    }
 
 
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -94,31 +138,35 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
     same = rows.where("unit is not null").groupBy("key_1", "key_2")
     classes = same.agg(F.min(F.struct("vec_id", "label", "unit")).alias("v"), F.count("*").alias("copies"))
     classes, _ = save(classes.select("key_1", "key_2", F.col("v.vec_id").alias("id"), "v.label", "v.unit", "copies"), "vector-classes")
-    n = classes.count()
-    sample = classes.where(F.pmod(F.xxhash64("id"), F.lit(max(1, math.ceil(2 * n / SAMPLE)))) == 0).select("unit").limit(SAMPLE)
-    centroids: dict[int, np.ndarray] = {}
-    by_length = pd.Series([np.array(r["unit"]) for r in sample.collect()], dtype=object)
-    for size, group in by_length.groupby(by_length.map(len)) if len(by_length) else ():
-        centroids[size] = spherical_kmeans(np.stack(group.to_numpy()), min(MAX_CELLS, math.ceil(n / CELL), len(group)))
-    shared = vectors.sparkSession.sparkContext.broadcast(centroids)
+    shared = vectors.sparkSession.sparkContext.broadcast(_fit_cells(classes))
 
     def place(batches):
         for batch in batches:
-            for size, group in batch.groupby(batch["unit"].map(len)):
-                units = np.stack(group["unit"].to_numpy())
-                cells = shared.value.get(size, np.eye(1, size))
-                own, visits = visited_cells(units, cells, min_cosine)
-                row, cell = np.nonzero(visits)
-                row, cell = np.concatenate([np.arange(len(own)), row]), np.concatenate([own, cell])
-                out = group.iloc[row].assign(cell=cell + size * MAX_CELLS, home=np.arange(len(row)) < len(own))
-                yield out[["label", "cell", "home", "id", "copies", "unit"]]
+            for (label, size), group in batch.groupby(["label", batch["unit"].map(len)]):
+                cells = shared.value.get((label, size), np.eye(1, size))
+                for at in range(0, len(group), BLOCK):
+                    some = group.iloc[at : at + BLOCK]
+                    own, visits = visited_cells(np.stack(some["unit"].to_numpy()), cells, min_cosine)
+                    row, cell = np.nonzero(visits)
+                    row, cell = np.concatenate([np.arange(len(own)), row]), np.concatenate([own, cell])
+                    out = some.iloc[row].assign(cell=cell + size * MAX_CELLS, home=np.arange(len(row)) < len(own))
+                    for start in range(0, len(out), TILE):
+                        yield out[["label", "cell", "home", "id", "copies", "unit"]].iloc[start : start + TILE]
 
     placed, _ = save(classes.select("label", "id", "copies", "unit").mapInPandas(place, PLACES), "vector-cells")
-    tiles = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    dealt = placed.join(tiles, ["label", "cell"]).withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    # Tiles of the vectors at home in a cell come first, then those of its visitors, who needn't meet each other.
+    scale = F.greatest(F.lit(1.0), F.max(F.size("unit")) / 64) / TILE
+    tiles = placed.groupBy("label", "cell").agg(
+        F.ceil(F.count_if("home") * scale).cast("int").alias("homes"), F.ceil(F.count_if(~F.col("home")) * scale).cast("int").alias("visitors")
+    )
+    tiles = tiles.where("homes > 0")
+    tile = F.when(F.col("home"), F.pmod(F.xxhash64("id"), "homes")).otherwise(F.col("homes") + F.pmod(F.xxhash64("id"), "visitors"))
+    dealt = placed.join(tiles, ["label", "cell"]).withColumn("tile", tile.cast("int"))
+    met = F.col("homes") + F.when(F.col("home"), F.col("visitors")).otherwise(0)
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
     dealt = dealt.withColumn("row", F.least("tile", "other")).withColumn("column", F.greatest("tile", "other"))
     dealt = dealt.withColumn("second", F.col("tile") > F.col("other"))
+    dealt = dealt.select("label", "cell", "row", "column", "second", "id", "copies", "unit")
     found = dealt.groupBy("label", "cell", "row", "column").applyInPandas(
         lambda group: _link_tiles(group, min_cosine), "id long, links long, least long"
     )

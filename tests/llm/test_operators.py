@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -244,6 +245,33 @@ def test_vectors_of_uneven_variance_meet_across_cells():
     assert ((a == b) | a_visits[pair, b] | b_visits[pair, a]).all()
 
 
+def test_vectors_in_many_cells_and_tiles_link_as_all_pairs_do(spark, monkeypatch):
+    """Made-up vectors with near and exact copies; a task must never hold more than two tiles of them."""
+    random = np.random.default_rng(3)
+    base = random.normal(size=(300, 8))
+    made = np.concatenate([base, base[:150] + random.normal(size=(150, 8)) * 0.2, base[:50], base[:1] + random.normal(size=(100, 8)) * 0.05])
+    labels = np.arange(len(made)) % 300 % 3 % 2
+    for name, size in (("CELL", 60), ("TILE", 40), ("BLOCK", 16)):
+        monkeypatch.setattr(vectors, name, size)
+    units = made / np.linalg.norm(made, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    least, before = np.arange(len(made)), None
+    while before is None or (least != before).any():
+        before, least = least, np.where(linked, least, len(made)).min(axis=1)
+    rows = [(i, v.tolist(), int(label)) for i, (v, label) in enumerate(zip(made, labels, strict=True))]
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found.collect()}
+    assert got == {i: (int(linked[i].sum()) - 1, int(least[i])) for i in range(len(made))}
+
+
+def test_a_pair_of_vector_tiles_multiplies_only_across():
+    """Made-up tiles: vectors of one tile meet in that tile, not again beside another."""
+    unit = [np.array([1.0, 0.0])] * 3
+    tiles = pd.DataFrame({"row": 0, "column": 1, "second": [False, False, True], "id": [1, 2, 3], "copies": [1, 1, 4], "unit": unit})
+    found = vectors._link_tiles(tiles, 0.93)
+    assert found.sort_values("id").to_numpy().tolist() == [[1, 4, 1], [2, 4, 1], [3, 2, 1]]
+
+
 def test_urls_inherit_from_aliases(spark):
     made = [
         (1, "https://x.net/a", '<link rel="canonical" href="http://b.com/de/1">'),
