@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesengine.functions.columns import nan_to_null, sum_or_zero
-from salesengine.sources.ledger import CURRENT_SALES_SQL
+from salesengine.session import parts_for, save
 
 UNKNOWN = "unknown"
+KEYS = ("month", "category", "source")
 _BLANK_ENDS = r"^\s+|\s+$"
 
 
@@ -23,10 +24,21 @@ def sales_cube(current: DataFrame) -> DataFrame:
     rows = current.where("date is not null").select(
         F.trunc("date", "month").alias("month"), category.alias("category"), "source", "quantity", nan_to_null("total_amount").alias("total_amount"), "customer_id"
     )
-    return rows.cube("month", "category", "source").agg(
-        F.count("*").alias("transactions"), sum_or_zero("quantity", "bigint").alias("units"),
-        sum_or_zero("total_amount").alias("revenue"), F.count_distinct("customer_id").alias("customers"),
+    rows, _ = save(rows, "sales-to-cube")
+    parts = parts_for(rows)
+    cells = rows.repartition(parts, *KEYS, "customer_id").groupBy(*KEYS, "customer_id").agg(
+        F.count("*").alias("transactions"), F.sum("quantity").alias("units"), F.sum("total_amount").alias("revenue")
     )
+    # All of a customer's cells meet in one partition, so each subtotal counts the customer once without another exchange.
+    kept = [F.struct(F.lit(level).alias("level"), *[(F.col(k) if level >> i & 1 else F.lit(None)).alias(k) for i, k in enumerate(KEYS)]) for level in range(8)]
+    measures = ["transactions", "units", "revenue"]
+    split = cells.repartition(parts, "customer_id").select("customer_id", *measures, F.explode(F.array(*kept)).alias("cell"))
+    split = split.select("customer_id", *measures, "cell.*")
+    by_customer = split.groupBy("customer_id", "level", *KEYS).agg(*[F.sum(m).alias(m) for m in measures])
+    return by_customer.groupBy("level", *KEYS).agg(
+        F.sum("transactions").alias("transactions"), sum_or_zero("units", "bigint").alias("units"),
+        sum_or_zero("revenue").alias("revenue"), F.count("customer_id").alias("customers"),
+    ).drop("level")
 
 
 SALES_CUBE_SQL = r"""WITH current_rows AS (

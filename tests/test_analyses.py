@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesengine import jobs
 from salesengine.operators import baskets, churn, cube, demand, journeys, metrics, pricing, retention, stock
-from salesengine.session import dataset_dir
+from salesengine.session import dataset_dir, parts_for
 from salesengine.sources import unified
 from salesengine.sources.sinks import read_commits
 from tests.compare import assert_same, duck
@@ -238,3 +238,8 @@ def test_a_correction_replaces_the_earlier_sale(spark, sf_small, tmp_path):
     unified.import_sales(table, quarantine, ledger=landed.withColumn("revision", F.lit(2)).withColumn("total_amount", F.lit(7.0)))
     got = unified.read_sales(spark, table).collect()
     assert len(got) == landed.select("txn_id").distinct().count() and {r["total_amount"] for r in got} == {7.0}
+
+
+def test_more_rows_are_dealt_into_more_partitions(spark):
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [parts_for(spark.range(n), rows=10) for n in (0, 10 * default, 10 * default + 1, 1000)] == [default, default, default + 1, 100]
