@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesengine import jobs
-from salesengine.operators import baskets, churn, cube, demand, journeys, metrics, pricing, retention, stock
+from salesengine.operators import baskets, churn, cube, demand, journeys, metrics, pricing, recommendations, retention, stock
 from salesengine.session import dataset_dir, parts_for
 from salesengine.sources import unified
 from salesengine.sources.sinks import read_commits
@@ -243,3 +243,11 @@ def test_a_correction_replaces_the_earlier_sale(spark, sf_small, tmp_path):
 def test_more_rows_are_dealt_into_more_partitions(spark):
     default = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert [parts_for(spark.range(n), rows=10) for n in (0, 10 * default, 10 * default + 1, 1000)] == [default, default, default + 1, 100]
+
+
+def test_recommendations_for_more_purchases_are_made_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "BOUGHT_PER_PART", 10)
+    customer, product = (F.col("id") % 50).cast("string").alias("customer_id"), (F.col("id") % 31).cast("string").alias("product_id")
+    sales = spark.range(400).select(customer, product, F.lit(dt.date(2024, 1, 1)).alias("date"))
+    found = recommendations.recommend(sales)
+    assert found.rdd.getNumPartitions() == 40 and found.count() == 50 * 5
