@@ -44,16 +44,11 @@ class SegmentReport:
         return page.unionByName(dist, allowMissingColumns=True).unionByName(stats, allowMissingColumns=True)
 
 
-def customer_segments(
-    sales: DataFrame, n_segments: int = 4, seed: int = 42, rfm_table: DataFrame | None = None,
-    scaled: DataFrame | None = None,
-) -> DataFrame:
-    """customer_id, recency, frequency, monetary, cluster and segment_name.
-
-    Pass ``rfm_table`` and ``scaled`` to reuse them across several k."""
+def customer_segments(sales: DataFrame, n_segments: int = 4, seed: int = 42) -> DataFrame:
+    """customer_id, recency, frequency, monetary, cluster and segment_name."""
     k = segments.check_segments(n_segments)
-    r = customers.rfm(sales) if rfm_table is None else rfm_table
-    scaled = customers.scale_rfm(r) if scaled is None else scaled
+    r = customers.rfm(sales)
+    scaled = customers.scale_rfm(r)
     clustered = segments.cluster_customers(scaled, k, seed)
     named = segments.name_segments(clustered.join(scaled, "customer_id"))
     return r.join(named.select("customer_id", "cluster", "segment_name"), "customer_id")
@@ -154,33 +149,42 @@ def segment_requests_batch(requests: DataFrame, sales: DataFrame, seed: int = 42
     """Segment counts and means for every valid segments request.
 
     One model is fitted per distinct ``n_segments`` among the valid requests
-    (at most nine), and requests join their model's summary on that number.
+    (at most nine), all of them in the same passes over the customers, and requests join their model's summary on that number.
     """
     k_col = F.coalesce(F.col("n_segments"), F.lit(4)).cast("int")
     wanted = requests.where((F.col("route") == "segments") & k_col.between(2, 10)).select(
         "request_id", k_col.alias("n_segments")
     )
     ks = sorted(r[0] for r in wanted.select("n_segments").distinct().collect())
-    summaries = None
-    if ks:
-        r, _ = save(customers.rfm(sales), "customer-rfm")
-        scaled, _ = save(customers.scale_rfm(r), "scaled-rfm")
-    for k in ks:
-        segs = customer_segments(sales, k, seed, r, scaled)
-        summary = segs.groupBy("segment_name").agg(
-            F.count(F.lit(1)).alias("customers"),
-            *[F.bround(F.avg(m), 2).alias(f"mean_{m}") for m in ("recency", "frequency", "monetary")],
-        ).withColumn("n_segments", F.lit(k))
-        summaries = summary if summaries is None else summaries.unionByName(summary)
-    if summaries is None:
-        schema = ("request_id bigint, n_segments int, segment_name string, customers bigint, mean_recency double,"
-                  " mean_frequency double, mean_monetary double")
-        return requests.sparkSession.createDataFrame([], schema)
+    schema = ("n_segments int, segment_name string, customers bigint, mean_recency double, mean_frequency double,"
+              " mean_monetary double")
+    summaries = requests.sparkSession.createDataFrame(_segment_summaries(sales, ks, seed) if ks else [], schema)
     return wanted.join(F.broadcast(summaries), "n_segments").select(
         "request_id", "n_segments", "segment_name", "customers", "mean_recency", "mean_frequency", "mean_monetary"
     )
 
 
+def _segment_summaries(sales: DataFrame, ks: list[int], seed: int) -> list[tuple]:
+    """(k, segment name, customers, mean recency, frequency and monetary) of each segment, for every k in ``ks``.
+
+    The customers are read once for all of these models, and one row per segment reaches the driver.
+    """
+    measures = ["recency", "frequency", "monetary"]
+    r, _ = save(customers.rfm(sales), "customer-rfm")
+    points = segments.customer_points(customers.scale_rfm(r).join(r, "customer_id"), *measures)
+    centres = segments.settled_centres(points, ks, seed)
+    if not centres:
+        return []
+    models = F.array(*[F.struct(F.lit(k).alias("k"), segments.nearest_centre(centres[k]).alias("cluster")) for k in ks])
+    rows = points.select("*", F.explode(models).alias("model")).groupBy("model.k", "model.cluster").agg(
+        F.count(F.lit(1)).alias("customers"),
+        *[F.bround(F.avg(m), 2).alias(m) for m in measures],
+        *[F.avg(z).alias(z) for z in segments.Z_COLUMNS],
+    ).collect()
+    names = {k: segments.segment_names({r["cluster"]: tuple(r[z] for z in segments.Z_COLUMNS) for r in rows if r["k"] == k}) for k in ks}
+    return [(r["k"], names[r["k"]][r["cluster"]], r["customers"], *[r[m] for m in measures]) for r in rows]
+
+
 def anomaly_requests_batch(requests: DataFrame, sales: DataFrame, as_of=None, seed: int = 42) -> DataFrame:
     """Flagged days for every valid anomalies request.
 

@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from salesengine import jobs
 from salesengine.functions.quantiles import exact_percentiles
@@ -243,3 +244,16 @@ def test_plans_push_and_prune(spark):
     assert "ReadSchema: struct<txn_id:bigint,revision:int,product_id:string,customer_id:string,total_amount:double>" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "ArrowEvalPython" not in jobs.product_stats(spark, data)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_models_for_several_numbers_of_segments_settle_in_shared_passes(spark, monkeypatch):
+    z = [((F.rand(i) * 4 - 2) ** 3).alias(name) for i, name in enumerate(segments.Z_COLUMNS)]
+    points = segments.customer_points(spark.range(500).select(F.col("id").cast("string").alias("customer_id"), *z))
+    alone = {k: segments.settled_centres(points, [k])[k] for k in (2, 3, 7)}
+    passes = []
+    add_up = type(points).mapInArrow
+    monkeypatch.setattr(type(points), "mapInArrow", lambda df, *args: passes.append(1) or add_up(df, *args))
+    each = [len(passes) for k in alone if segments.settled_centres(points, [k])]
+    passes.clear()
+    assert segments.settled_centres(points, alone) == alone
+    assert len(passes) == max(b - a for a, b in zip([0, *each], each))
