@@ -16,6 +16,7 @@ from salesengine import jobs
 from salesengine.operators import validation
 from salesengine.plans import requests as request_plans
 from salesengine.session import dataset_dir
+from salesengine.schema import SALE_COLUMNS
 from salesengine.sources import csv_export, posts
 from salesengine.sources.sinks import read_commits
 from tests.compare import assert_same, duck
@@ -288,3 +289,18 @@ def test_products_without_dated_sales_have_no_predicted_units(spark):
     sales = spark.createDataFrame([("P", None, 3)], "product_id string, date date, quantity long")
     got = validation.request_forecast_batch(requests, sales).collect()
     assert [tuple(r) for r in got] == [(1, "P", 30, None, None, None, "Consider promotion")]
+
+
+def test_code_that_reads_export_lines_is_short_enough_to_be_compiled(spark):
+    """The JVM interprets methods of more than 8,000 bytes, which takes much longer for each line."""
+    lines = spark.createDataFrame([("a.csv", 1, ",".join(SALE_COLUMNS)), ("a.csv", 2, "2024-01-01,P1,C1,1,2.5,2.5,Food")], "file_name string, line_no bigint, line string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else code is made only while the query runs
+    try:
+        plan = csv_export.validate_export_rows(csv_export.read_csv_export(lines))._jdf.queryExecution().executedPlan()
+        debug = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$")
+        made = getattr(debug, "MODULE$").codegenStringSeq(plan)
+        sizes = [made.apply(i)._3().maxMethodCodeSize() for i in range(made.size())]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sizes and max(sizes) <= 8000
