@@ -32,7 +32,6 @@ FOUND = pa.struct(
         ("items", pa.list_(pa.int64())),
     ]
 )
-FOUND_DDL = "_found struct<n_words:long,starts:array<long>,ends:array<long>,items:array<long>>"
 
 
 def automata(benchmark: DataFrame, window: int = WINDOW) -> Iterator[SuffixAutomaton]:
@@ -115,12 +114,15 @@ def remove_benchmark(
     docs = docs.drop("n_words", "n_hit", "items", "_found")
     names = docs.columns
     added = StructType.fromDDL("n_words long, n_hit long, items array<long>")
-    found = docs
-    for i, automaton in enumerate(automata(benchmark, window)):
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
-        fields = StructType([*docs.schema.fields, *StructType.fromDDL(FOUND_DDL).fields])
-        found = found.mapInArrow(lambda b, shared=shared, first=not i: _find_task(b, shared, first), fields)
-    return found.mapInArrow(lambda b: _remove_task(b, names, with_text), StructType(docs.schema.fields + added.fields))
+    shared = [docs.sparkSession.sparkContext.broadcast(automaton) for automaton in automata(benchmark, window)]
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, automaton in enumerate(shared):
+            batches = _find_task(batches, automaton, not i)
+        return _remove_task(batches, names, with_text)
+
+    # all steps in one Python worker: each mapInArrow of a chain has another, which keeps its memory afterwards
+    return docs.mapInArrow(task, StructType(docs.schema.fields + added.fields))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, max_coverage: float = MAX_COVERAGE) -> DataFrame:

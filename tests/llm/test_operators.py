@@ -416,3 +416,11 @@ def test_line_checksum_of_the_given_documents(spark):
         want.append((doc, hashlib.sha256("\n".join(kept).encode()).hexdigest()))
     got = lines.line_deduplicated_documents(spark, folder).select("doc_id", "kept_sha256").collect()
     assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_benchmark_passages_are_found_and_cut_in_one_python_worker(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "two three four")], "item_id long, text string")
+    found = decontamination.remove_benchmark(docs, items, window=3)
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert [tuple(r) for r in found.select("n_words", "n_hit", "items").collect()] == [(6, 3, [7])]
