@@ -23,8 +23,7 @@ def daily_refresh(ledger: DataFrame, root: str, seed: int = 42) -> DataFrame:
     run_id, changes = incremental.merge_new_rows(ledger, root)
     if changes is not None:
         incremental.finish_run(spark, root, run_id)
-    current = state.read_current(spark, root)
-    sales, _ = save(prepare_sales(current), "current-sales")
+    sales, _ = save(prepare_sales(state.read_current(spark, root)), "current-sales")
     product_table = cut_lineage(products.product_ratios(sales))
     tables = {
         "metrics_report": lambda: metrics.metrics_report(sales),
@@ -36,7 +35,7 @@ def daily_refresh(ledger: DataFrame, root: str, seed: int = 42) -> DataFrame:
         "segment_report": lambda: reports.segment_report(sales, 4, seed).customers,
         "anomaly_report": lambda: reports.anomaly_report(sales, seed=seed),
     }
-    counts = [("current_transactions", current.count())]
+    counts = [("current_transactions", sales.count())]
     for name, table in tables.items():
         if f"run-{run_id}" not in commits(spark, f"{root}/reports/{name}"):
             commit(table(), f"{root}/reports/{name}", f"run-{run_id}")

@@ -24,13 +24,19 @@ AMOUNT = "decimal(38,6)"  # exact sums for streamed money; ledger amounts are ce
 CHANGE_COLUMNS = ("txn_id", "sign", "date", "product_id", "customer_id", "quantity", "amount")
 
 
-def _latest(spark: SparkSession, table: str, upto: int | None = None) -> tuple[int, DataFrame | None]:
-    """The run that the base of ``table`` reaches, and the rows of the base and of later runs up to ``upto``."""
+def _latest_names(spark: SparkSession, table: str, upto: int | None = None) -> tuple[int, list[str]]:
+    """The run that the base of ``table`` reaches, and the commits of the base and of later runs up to ``upto``."""
     known = [name.rsplit("-", 1) for name in commits(spark, table)]
     within = [(kind, int(run)) for kind, run in known if upto is None or int(run) <= upto]
     base = max((run for kind, run in within if kind == "base"), default=-1)
     names = [f"run-{run}" for kind, run in within if kind == "run" and run > base]
-    return base, read_commits(spark, table, names + ([f"base-{base}"] if base >= 0 else []))
+    return base, names + ([f"base-{base}"] if base >= 0 else [])
+
+
+def _latest(spark: SparkSession, table: str, upto: int | None = None) -> tuple[int, DataFrame | None]:
+    """The run that the base of ``table`` reaches, and the rows of the base and of later runs up to ``upto``."""
+    base, names = _latest_names(spark, table, upto)
+    return base, read_commits(spark, table, names)
 
 
 def _signed(rows: DataFrame, sign: int, row: F.Column) -> DataFrame:
@@ -59,9 +65,15 @@ def merge_run(batch: DataFrame, root: str, run_id: int) -> DataFrame:
 
 
 def read_current(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame | None:
-    """The current row of every ``txn_id`` after the last run, or after run ``upto``; None before the first run."""
-    _, rows = _latest(spark, f"{root}/ledger", upto)
-    return None if rows is None else current_transactions(rows.where("sign = 1").select("row.*"))
+    """The current row of every ``txn_id`` after the last run, or after run ``upto``; None before the first run.
+
+    A single commit holds each ``txn_id`` once, so its rows are taken as they are.
+    """
+    _, names = _latest_names(spark, f"{root}/ledger", upto)
+    if not names:
+        return None
+    rows = read_commits(spark, f"{root}/ledger", names).where("sign = 1").select("row.*")
+    return rows if len(names) == 1 else current_transactions(rows)
 
 
 def compact_current(spark: SparkSession, root: str, run_id: int) -> None:

@@ -48,6 +48,15 @@ def test_upsert_in_runs_equals_current(spark, tmp_path):
     assert again.count() == a.count()
 
 
+def test_a_current_table_of_one_commit_is_read_without_sorting_it_again(spark, tmp_path):
+    lg, root = odd_ledger(spark), str(tmp_path / "current")
+    first = incremental.upsert_current(lg.where(F.col("ingested_at") <= F.lit(cuts(lg, 2)[0])), root)
+    assert "Window" not in first._jdf.queryExecution().executedPlan().toString()
+    assert first.count() == first.select("txn_id").distinct().count()
+    both = incremental.upsert_current(lg, root)
+    assert both.count() == lg.select("txn_id").distinct().count()
+
+
 def test_customer_history_in_runs_equals_batch(spark, tmp_path):
     lg = odd_ledger(spark)
     root = str(tmp_path / "history")
