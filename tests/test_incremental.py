@@ -229,3 +229,15 @@ def test_a_refresh_without_new_sales_writes_nothing_again(spark, sf_small, tmp_p
     assert refresh.daily_refresh(lg, root).collect() == counted and len(counted) == 9
     assert sorted(glob.glob(f"{root}/**/*.parquet", recursive=True)) == files
     assert refresh.latest_report(spark, root, "metrics_report").count() == 1
+
+
+def test_ledger_streams_keep_their_state_on_disk(spark, tmp_path):
+    lg, provider = odd_ledger(spark), "spark.sql.streaming.stateStore.providerClass"
+    _drop_chunks(lg, str(tmp_path / "chunks"), 2)
+    stream = spark.readStream.schema(lg.schema).parquet(str(tmp_path / "chunks/*"))
+    query = live.start_ledger_stream(
+        stream, str(tmp_path / "state"), str(tmp_path / "ckpt"), ("daily_revenue",), trigger={"availableNow": True}
+    )
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get(provider, None) is None
