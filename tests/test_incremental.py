@@ -241,3 +241,11 @@ def test_ledger_streams_keep_their_state_on_disk(spark, tmp_path):
     query.awaitTermination()
     assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
     assert spark.conf.get(provider, None) is None
+
+
+@pytest.mark.parametrize(("output", "kept"), [("daily_revenue", {"date"})])
+def test_state_holds_only_what_an_output_is_made_of(spark, output, kept):
+    revisions = live.landed_revisions(odd_ledger(spark), (output,)).select(F.explode("revisions").alias("r")).select("r.*")
+    columns = ["date", "product_id", "customer_id", "quantity"]
+    filled = revisions.agg(*[F.count(c).alias(c) for c in columns]).first()
+    assert {c for c in columns if filled[c]} == kept
