@@ -243,7 +243,7 @@ def test_ledger_streams_keep_their_state_on_disk(spark, tmp_path):
     assert spark.conf.get(provider, None) is None
 
 
-@pytest.mark.parametrize(("output", "kept"), [("daily_revenue", {"date"})])
+@pytest.mark.parametrize(("output", "kept"), [("daily_revenue", {"date"}), ("live_metrics", {"product_id", "customer_id"})])
 def test_state_holds_only_what_an_output_is_made_of(spark, output, kept):
     revisions = live.landed_revisions(odd_ledger(spark), (output,)).select(F.explode("revisions").alias("r")).select("r.*")
     columns = ["date", "product_id", "customer_id", "quantity"]
